@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (watchlists, keyword lists, per-key summaries) up to this
+# many rows are shipped to every task; above it the join shuffles both sides
+# and adaptive execution handles skew.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave the join to the planner.
+
+    The row count is taken with ``limit(max_rows + 1)``, so the check reads at
+    most that many rows even from a large input.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

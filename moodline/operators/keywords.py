@@ -1,0 +1,52 @@
+"""Substring keyword matching for long keyword lists.
+
+When the keyword list is too long to inline into a Spark expression, each
+partition builds one Aho-Corasick automaton over the list and scans every
+text once; the list itself is shipped as a broadcast variable after a size
+check.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on the keyword list shipped to every task.
+MAX_KEYWORDS = 1_000_000
+
+
+def last_keyword_by_automaton(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """``(post_id, keyword)``: the greatest symbol occurring as a substring of the text, else ``'None'``."""
+    symbols = [r.symbol for r in watchlist.select("symbol").distinct().limit(MAX_KEYWORDS + 1).collect() if r.symbol]
+    if len(symbols) > MAX_KEYWORDS:
+        raise ValueError(f"keyword list longer than {MAX_KEYWORDS}")
+    shared = posts.sparkSession.sparkContext.broadcast(sorted(symbols))
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for s in shared.value:
+            key = s.lower()
+            if automaton.exists(key):
+                automaton.add_word(key, max(automaton.get(key), s))
+            else:
+                automaton.add_word(key, s)
+        automaton.make_automaton()
+        for batch in batches:
+            out = []
+            for text in batch["text"]:
+                best = None
+                if isinstance(text, str):
+                    for _, found in automaton.iter(text.lower()):
+                        if best is None or found > best:
+                            best = found
+                out.append(best if best is not None else "None")
+            yield pd.DataFrame({"post_id": batch["post_id"], "keyword": out})
+
+    return posts.select("post_id", "text").mapInPandas(scan, "post_id long, keyword string").select(
+        "post_id", F.col("keyword")
+    )
