@@ -14,24 +14,53 @@ from pyspark.sql import functions as F
 
 from moodline.functions import text as tx
 from moodline.functions import times
-from moodline.operators.posts import keyword_tokens, last_keyword_column, once_per_post, tag_symbols
+from moodline.operators.joins import broadcast_if_small
+from moodline.operators.posts import first_known, keyword_tokens, last_keyword_column
 from moodline.operators.sentiment import scored_rows
 
 
+def scored_posts_once(posts: DataFrame, lexicon: DataFrame, lang: str | None = "en", extra: dict | None = None) -> DataFrame:
+    """One row per scorable post: created_at, lang, is_retweet, class, distinct tokens (``toks``) and ``extra``.
+
+    Each delivery is scored in the row; deliveries are then folded per post
+    (first non-null tags, earliest scorable text) on these narrow rows.
+    Deliveries tagged with another language are dropped before the shuffle:
+    copies of a post never disagree on a tag they both carry.
+    """
+    extra = extra or {}
+    rows = posts
+    if lang is not None:
+        rows = rows.where((F.col("lang") == F.lit(lang)) | F.col("lang").isNull())
+    scored = scored_rows(rows.select("post_id", "created_at", "received_at", "lang", "is_retweet", "text"), lexicon)
+    text_part = F.struct(
+        F.col("class").alias("class"),
+        F.array_distinct(tx.tokens(F.col("text"))).alias("toks"),
+        *[c.alias(name) for name, c in extra.items()],
+    )
+    folded = scored.groupBy("post_id").agg(
+        F.min_by("created_at", "received_at").alias("created_at"),
+        first_known("lang"),
+        first_known("is_retweet"),
+        F.min_by(text_part, F.when(F.col("class").isNotNull(), F.col("received_at"))).alias("s"),
+    )
+    kept = folded.where(F.col("s").isNotNull())
+    if lang is not None:
+        kept = kept.where(F.col("lang") == F.lit(lang))
+    return kept.select("post_id", "created_at", "lang", "is_retweet", "s.*")
+
+
 def post_facts(posts: DataFrame, lexicon: DataFrame, watchlist: DataFrame, lang: str = "en", originals_only: bool = False) -> DataFrame:
     """One row per counted ``(post_id, symbol)``: English, scorable, mentioning the symbol as a token.
 
-    Columns: post_id, symbol, created_at, is_retweet, class.
+    Columns: post_id, symbol, created_at, is_retweet, class. The watchlist is
+    joined to the exploded tokens after a size check decides on a broadcast.
     """
-    kept = posts.where(F.col("lang") == F.lit(lang))
+    once = scored_posts_once(posts, lexicon, lang)
     if originals_only:
-        kept = kept.where(~F.coalesce(F.col("is_retweet"), F.lit(False)))
-    scored = scored_rows(kept.select("post_id", "created_at", "is_retweet", "text"), lexicon).where(
-        F.col("class").isNotNull()
-    )
-    tagged = tag_symbols(scored, watchlist, keep=["created_at", "is_retweet", "class"])
-    return tagged.groupBy("post_id", "symbol").agg(
-        *[F.any_value(c).alias(c) for c in ("created_at", "is_retweet", "class")]
+        once = once.where(~F.coalesce(F.col("is_retweet"), F.lit(False)))
+    exploded = once.select("post_id", "created_at", "is_retweet", "class", F.explode("toks").alias("token"))
+    return exploded.join(broadcast_if_small(keyword_tokens(watchlist)), "token").select(
+        "post_id", "symbol", "created_at", "is_retweet", "class"
     )
 
 
@@ -121,17 +150,15 @@ def keyword_sentiment(posts: DataFrame, lexicon: DataFrame, watchlist: DataFrame
     the greatest symbol found anywhere in its text as a substring.
     """
     keyword = last_keyword_column(watchlist)
-    kept = posts.where((F.col("lang") == F.lit(lang)) & ~F.coalesce(F.col("is_retweet"), F.lit(False)))
-    scored = scored_rows(kept.select("post_id", "text"), lexicon).where(F.col("class").isNotNull())
     if keyword is None:
         from moodline.operators.keywords import last_keyword_by_automaton
 
-        keyed = scored.join(last_keyword_by_automaton(scored, watchlist), "post_id")
+        once = scored_posts_once(posts, lexicon, lang, extra={"text": F.col("text")})
+        once = once.join(last_keyword_by_automaton(once, watchlist), "post_id")
     else:
-        keyed = scored.withColumn("keyword", keyword)
-    exploded = keyed.select("post_id", "keyword", "class", F.explode(F.array_distinct(tx.tokens(F.col("text")))).alias("token"))
-    from moodline.operators.joins import broadcast_if_small
-
+        once = scored_posts_once(posts, lexicon, lang, extra={"keyword": keyword})
+    originals = once.where(~F.coalesce(F.col("is_retweet"), F.lit(False)))
+    exploded = originals.select("post_id", "keyword", "class", F.explode("toks").alias("token"))
     tracked = exploded.join(broadcast_if_small(keyword_tokens(watchlist).select("token").distinct()), "token", "left_semi")
-    per_post = once_per_post(tracked, "keyword", "class")
+    per_post = tracked.groupBy("post_id").agg(F.any_value("keyword").alias("keyword"), F.any_value("class").alias("class"))
     return per_post.groupBy("keyword").agg(F.avg("class").alias("avg_sentiment"), F.count(F.lit(1)).alias("n_posts"))

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodline.session import ship_library
+
 # Upper bound on the keyword list shipped to every task.
 MAX_KEYWORDS = 1_000_000
 
@@ -23,6 +25,7 @@ def last_keyword_by_automaton(posts: DataFrame, watchlist: DataFrame) -> DataFra
     symbols = [r.symbol for r in watchlist.select("symbol").distinct().limit(MAX_KEYWORDS + 1).collect() if r.symbol]
     if len(symbols) > MAX_KEYWORDS:
         raise ValueError(f"keyword list longer than {MAX_KEYWORDS}")
+    ship_library(posts.sparkSession)
     shared = posts.sparkSession.sparkContext.broadcast(sorted(symbols))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

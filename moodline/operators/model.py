@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions import text as tx
-from moodline.operators.posts import once_per_post
+from moodline.operators.posts import first_known, once_per_post
 
 FEATURE_BITS = 15
 
@@ -50,8 +50,13 @@ class TrainedModel:
 
 def usable_english_posts(posts: DataFrame, lang: str = "en") -> DataFrame:
     """One row per English post with scorable text: post_id, created_at, text."""
-    kept = posts.where((F.col("lang") == F.lit(lang)) & tx.reject_reason(F.col("text")).isNull())
-    return once_per_post(kept, "created_at", "text")
+    rows = posts.where((F.col("lang") == F.lit(lang)) | F.col("lang").isNull())
+    folded = rows.groupBy("post_id").agg(
+        first_known("lang"),
+        F.min_by("created_at", "received_at").alias("created_at"),
+        F.min_by("text", F.when(tx.reject_reason(F.col("text")).isNull(), F.col("received_at"))).alias("text"),
+    )
+    return folded.where((F.col("lang") == F.lit(lang)) & F.col("text").isNotNull()).select("post_id", "created_at", "text")
 
 
 def labelled_rows(posts: DataFrame, labels: DataFrame) -> DataFrame:

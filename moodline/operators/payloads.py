@@ -184,18 +184,17 @@ def merge_quote_feeds(payloads: DataFrame, interval_min: int = 5, market_zone: s
     )
 
 
-def feed_a_candidates(payloads: DataFrame) -> DataFrame:
-    """Per valid feed A response: ``"close",time`` of its newest bar (which must carry a close)."""
+def feed_a_candidates_rows(payloads: DataFrame) -> DataFrame:
+    """Per landed feed A row that is valid: ``"close",time`` of its newest bar (which must carry a close)."""
     parsed = parse_bodies(payloads.where(F.col("feed") == "A")).where(F.size("series") > 0)
     key = F.array_max(F.map_keys("series"))
     close_text = _variant_as(F.try_element_at("series", key), "string", f'$["{CLOSE_KEY}"]')
     value = F.concat(F.lit('"'), close_text, F.lit('",'), key)
-    rows = parsed.select("symbol", "seq", value.alias("value")).where(F.col("value").isNotNull())
-    return rows.groupBy("symbol", "seq").agg(F.any_value("value").alias("value"))
+    return parsed.select("symbol", "feed", "seq", value.alias("value")).where(F.col("value").isNotNull())
 
 
-def feed_b_candidates(payloads: DataFrame) -> DataFrame:
-    """Per valid feed B response: ``close,time`` of its last bar when that bar is numeric and on grid."""
+def feed_b_candidates_rows(payloads: DataFrame) -> DataFrame:
+    """Per landed feed B row that is valid: ``close,time`` of its last bar when numeric and on grid."""
     parsed = parse_bodies(payloads.where(F.col("feed") == "B")).where(F.size("bars") > 0)
     last = F.try_element_at("bars", F.lit(-1))
     bar_time, close = array_bar_time(last), array_close(last)
@@ -204,8 +203,17 @@ def feed_b_candidates(payloads: DataFrame) -> DataFrame:
         close.isNotNull() & bar_time.isNotNull() & on_grid,
         qf.encode(qf.number_text(close), bar_time),
     )
-    rows = parsed.select("symbol", "seq", value.alias("value")).where(F.col("value").isNotNull())
-    return rows.groupBy("symbol", "seq").agg(F.any_value("value").alias("value"))
+    return parsed.select("symbol", "feed", "seq", value.alias("value")).where(F.col("value").isNotNull())
+
+
+def feed_a_candidates(payloads: DataFrame) -> DataFrame:
+    """One candidate per valid feed A response; re-landed copies count once."""
+    return feed_a_candidates_rows(payloads).groupBy("symbol", "seq").agg(F.any_value("value").alias("value"))
+
+
+def feed_b_candidates(payloads: DataFrame) -> DataFrame:
+    """One candidate per valid feed B response; re-landed copies count once."""
+    return feed_b_candidates_rows(payloads).groupBy("symbol", "seq").agg(F.any_value("value").alias("value"))
 
 
 def drop_repeated_candidates(candidates: DataFrame) -> DataFrame:

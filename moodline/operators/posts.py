@@ -1,15 +1,23 @@
 """Post operators: repeats, validation, language and repost filters, keyword tagging.
 
-Posts land with repeats (a post delivered again, possibly later). Copies of a
-post carry the same content, so operators compute what they need inside each
-row first and only then collapse copies with an aggregation keyed by
-``post_id``; partial aggregation collapses copies before the shuffle and
-keeps a post delivered many times from landing whole in one task.
+Posts land with repeats: a post delivered again, possibly much later. A
+later delivery can miss a field that an earlier one had, so every per-post
+operator resolves a post the same way:
+
+* each attribute (language tag, repost flag) is its first non-null value in
+  delivery order (``received_at``);
+* the post's text is that of its earliest delivery whose text can be scored,
+  else its earliest delivery with any text.
+
+Operators compute what they need inside each delivery row first and collapse
+deliveries afterwards with ``min_by`` keyed by ``post_id``, so only narrow
+rows are shuffled and partial aggregation folds copies of a post before the
+shuffle, even when one post is delivered a great many times.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions import text as tx
@@ -20,8 +28,26 @@ POST_COLUMNS = ["post_id", "created_at", "received_at", "author_id", "lang", "is
 
 
 def once_per_post(df: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``post_id`` carrying ``columns`` (copies agree on them)."""
-    return df.groupBy("post_id").agg(*[F.any_value(c).alias(c) for c in columns])
+    """One row per ``post_id`` carrying ``columns`` of its earliest delivery with scorable text.
+
+    ``df`` must carry ``received_at`` and ``text`` (or ``text_rank``).
+    """
+    rank = F.col("text_rank") if "text_rank" in df.columns else text_rank()
+    return df.groupBy("post_id").agg(*[F.min_by(F.col(c), rank).alias(c) for c in columns])
+
+
+def text_rank(text: str = "text", received_at: str = "received_at") -> Column:
+    """Preference among deliveries: scorable text first, then blank text, then none; earliest first."""
+    return F.struct(
+        tx.reject_reason(F.col(text)).isNotNull().alias("unusable"),
+        F.col(text).isNull().alias("missing"),
+        F.col(received_at).alias("received_at"),
+    )
+
+
+def first_known(column: str, received_at: str = "received_at") -> Column:
+    """The first non-null value of ``column`` in delivery order (null orderings are skipped by ``min_by``)."""
+    return F.min_by(F.col(column), F.when(F.col(column).isNotNull(), F.col(received_at))).alias(column)
 
 
 def dedupe_posts(posts: DataFrame) -> DataFrame:
@@ -36,7 +62,7 @@ def dedupe_posts(posts: DataFrame) -> DataFrame:
 
 def validate_text(posts: DataFrame) -> DataFrame:
     """Per post: ``reject_reason`` (null, empty or blank text) and ``valid``."""
-    flagged = posts.select("post_id", tx.reject_reason(F.col("text")).alias("reject_reason"))
+    flagged = posts.select("post_id", text_rank().alias("text_rank"), tx.reject_reason(F.col("text")).alias("reject_reason"))
     return once_per_post(flagged, "reject_reason").select(
         "post_id", F.col("reject_reason").isNull().alias("valid"), "reject_reason"
     )
@@ -44,12 +70,14 @@ def validate_text(posts: DataFrame) -> DataFrame:
 
 def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:
     """Posts whose source tag equals ``lang`` exactly; the text is not inspected."""
-    return once_per_post(posts.where(F.col("lang") == F.lit(lang)), "lang")
+    tags = posts.groupBy("post_id").agg(first_known("lang"))
+    return tags.where(F.col("lang") == F.lit(lang))
 
 
 def drop_retweets(posts: DataFrame) -> DataFrame:
     """Posts whose repost flag is not true; a null flag counts as an original."""
-    return once_per_post(posts.where(~F.coalesce(F.col("is_retweet"), F.lit(False))), "is_retweet")
+    flags = posts.groupBy("post_id").agg(first_known("is_retweet"))
+    return flags.where(~F.coalesce(F.col("is_retweet"), F.lit(False)))
 
 
 def keyword_tokens(watchlist: DataFrame) -> DataFrame:
@@ -88,8 +116,8 @@ def tag_symbol(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def track_keywords(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Posts mentioning any watchlist symbol as a whole token, once per post, all languages."""
-    tagged = tag_symbols(posts, watchlist, keep=["created_at"])
-    return once_per_post(tagged, "created_at")
+    tagged = tag_symbols(posts, watchlist, keep=["created_at", "received_at"])
+    return tagged.groupBy("post_id").agg(F.min_by("created_at", "received_at").alias("created_at"))
 
 
 # Keyword lists up to this size are matched with one in-row expression.
@@ -128,13 +156,13 @@ def tag_last_keyword(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
         from moodline.operators.keywords import last_keyword_by_automaton
 
         return last_keyword_by_automaton(once_per_post(posts, "text"), watchlist).select("post_id", "keyword")
-    tagged = posts.select("post_id", keyword.alias("keyword"))
+    tagged = posts.select("post_id", text_rank().alias("text_rank"), keyword.alias("keyword"))
     return once_per_post(tagged, "keyword")
 
 
 def post_arrival_lag(posts: DataFrame) -> DataFrame:
     """Per delivery ``(post_id, received_at)``: seconds from writing to landing, and whether it came first."""
-    deliveries = posts.groupBy("post_id", "received_at").agg(F.any_value("created_at").alias("created_at"))
+    deliveries = posts.groupBy("post_id", "received_at").agg(F.min("created_at").alias("created_at"))
     first = posts.groupBy("post_id").agg(F.min("received_at").alias("first_received_at"))
     return deliveries.join(first, "post_id").select(
         "post_id",

@@ -76,17 +76,28 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def upsert(spark: SparkSession, path: str, results: DataFrame, display_zone: str = times.DISPLAY_ZONE) -> None:
     """Merge result rows into the store by ``(symbol, bucket_start)``; new rows replace old ones."""
     create_store(spark, path)
-    checkpoint_root(spark)
     new = _partitioned(as_stored(results, display_zone))
-    touched = F.broadcast(new.select(PARTITION).distinct())
-    old = _scan(spark, path).join(touched, PARTITION, "left_semi")
-    kept = old.join(new.select(*KEY), KEY, "left_anti")
-    merged = kept.select(*STORED_COLUMNS, PARTITION).unionByName(new).checkpoint(eager=True)
+    merge_by_key(spark, path, new, KEY, PARTITION, STORE_SCHEMA)
+
+
+def merge_by_key(spark: SparkSession, path: str, new: DataFrame, key: list[str], partition: str, schema: T.StructType) -> None:
+    """Replace rows of the date-partitioned table at ``path`` whose ``key`` is among ``new``; keep the rest.
+
+    Only partitions that ``new`` touches are read and rewritten. The merged
+    rows are materialized with a reliable checkpoint first, so the overwrite
+    never reads the files it replaces.
+    """
+    checkpoint_root(spark)
+    touched = F.broadcast(new.select(partition).distinct())
+    old = spark.read.schema(schema).parquet(path).join(touched, partition, "left_semi")
+    kept = old.join(new.select(*key), key, "left_anti")
+    columns = [f.name for f in schema.fields]
+    merged = kept.select(*columns).unionByName(new.select(*columns)).checkpoint(eager=True)
     (
-        merged.repartition(PARTITION)
+        merged.repartition(partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
+        .partitionBy(partition)
         .parquet(path)
     )
 

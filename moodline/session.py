@@ -9,6 +9,7 @@ run) does :func:`shared_dir` fall back to a fresh local folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -62,3 +63,27 @@ def local_session(app: str = "moodline", cores: int = 8, shuffle_partitions: int
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per SparkContext.
+
+    Steps that run Python on executors (grouped state, partition scans) call
+    back into the package. When the package is not installed on the workers,
+    it is zipped below the shared folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.getLocalProperty("moodline.shipped") == "1" or getattr(sc, "_moodline_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = shared_dir(spark, "pylib").removeprefix("file:")
+    if "://" in target:
+        local = tempfile.mkdtemp(prefix="moodline-lib-")
+        archive = shutil.make_archive(os.path.join(local, "moodline"), "zip", os.path.dirname(package_dir), "moodline")
+    else:
+        os.makedirs(target, exist_ok=True)
+        archive = shutil.make_archive(os.path.join(target, "moodline"), "zip", os.path.dirname(package_dir), "moodline")
+    sc.addPyFile(archive)
+    sc._moodline_shipped = True
