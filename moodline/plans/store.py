@@ -35,6 +35,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))
 
 
+def _exists_any(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def as_stored(results: DataFrame, display_zone: str = times.DISPLAY_ZONE) -> DataFrame:
     """Result rows in stored form: display wall clock ``timegen`` and the write time."""
     return results.select(

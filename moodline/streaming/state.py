@@ -13,10 +13,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 
-# Event-time lateness after which per-post state is dropped, in milliseconds.
-DAY_MS = 86_400_000
-
-
 def _frame(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
     frames = list(batches)
     return pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
@@ -61,49 +57,3 @@ def changed_candidates(out: list[str]):
         yield pdf.loc[keep, out]
 
     return step
-
-
-def first_scored_delivery(out: list[str], lateness_days: int):
-    """Per post: emit its earliest delivery with a sentence, once; state remembers that it was written."""
-
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = _frame(batches)
-        if state.exists:
-            return
-        first = pdf.sort_values("received_at", kind="stable").head(1)
-        created_ms = int(pd.Timestamp(first["created_at"].iloc[0]).value // 1_000_000)
-        state.update((True,))
-        state.setTimeoutTimestamp(created_ms + lateness_days * DAY_MS)
-        yield first[out]
-
-    return step
-
-
-def quarantine_deliveries(out: list[str], lateness_days: int):
-    """Per post: reason ``no_text`` for rows without text, ``repeat`` for any row after the first, else pass."""
-
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = _frame(batches).sort_values("received_at", kind="stable").reset_index(drop=True)
-        seen = state.exists
-        reasons = []
-        for no_text in pdf["no_text"].tolist():
-            if no_text:
-                reasons.append("no_text")
-            elif seen:
-                reasons.append("repeat")
-            else:
-                reasons.append(None)
-            seen = True
-        pdf["reason"] = reasons
-        created_ms = int(pd.Timestamp(pdf["created_at"].iloc[0]).value // 1_000_000)
-        state.update((True,))
-        state.setTimeoutTimestamp(created_ms + lateness_days * DAY_MS)
-        yield pdf[out]
-
-    return step
