@@ -68,9 +68,11 @@ class Lexicon:
     """A sentiment word list: term weights and negators.
 
     Word lists are small and of fixed size, so they travel inside the plan as
-    literal maps and each row is scored without a join. :meth:`from_table`
-    refuses lists above ``max_terms``; larger lists are scored with the join
-    form in :func:`moodline.operators.sentiment.score_token_table`.
+    literals and each row is scored without a join: the terms of each weight
+    form one ``isin`` set, which the optimizer turns into a hash-set lookup.
+    :meth:`from_table` refuses lists above ``max_terms``; larger lists are
+    scored with the join form in
+    :func:`moodline.operators.sentiment.score_token_table`.
     """
 
     weights: tuple[tuple[str, int], ...]
@@ -94,37 +96,50 @@ class Lexicon:
         negators = tuple(sorted(r.term for r in rows if r.is_negator))
         return cls(weights, negators)
 
-    def _weight_map(self) -> Column | None:
-        if not self.weights:
-            return None
-        return F.create_map(*[F.lit(x) for pair in self.weights for x in pair])
-
-    def _negator_map(self) -> Column | None:
-        if not self.negators:
-            return None
-        return F.create_map(*[x for term in self.negators for x in (F.lit(term), F.lit(True))])
+    def weight_of(self, token: Column) -> Column:
+        """Weight of one token: its lexicon weight, or 0."""
+        by_weight: dict[int, list[str]] = {}
+        for term, w in self.weights:
+            by_weight.setdefault(w, []).append(term)
+        expr = None
+        for w, terms in sorted(by_weight.items()):
+            cond = token.isin(terms)
+            expr = F.when(cond, F.lit(w)) if expr is None else expr.when(cond, F.lit(w))
+        return F.lit(0) if expr is None else expr.otherwise(F.lit(0))
 
     def token_sum(self, token_array: Column) -> Column:
         """Sum of token weights, each negated when the token before it is a negator."""
-        weights, negators = self._weight_map(), self._negator_map()
-        if weights is None:
+        if not self.weights:
             return F.lit(0)
+        negators = list(self.negators)
 
         def signed(token: Column, i: Column) -> Column:
-            w = F.coalesce(F.try_element_at(weights, token), F.lit(0))
-            if negators is None:
+            w = self.weight_of(token)
+            if not negators:
                 return w
-            prev_is_negator = F.coalesce(
-                F.try_element_at(negators, F.try_element_at(token_array, i)), F.lit(False)
-            )
-            return F.when((i > 0) & prev_is_negator, -w).otherwise(w)
+            prev_is_negator = (i > 0) & F.coalesce(F.try_element_at(token_array, i).isin(negators), F.lit(False))
+            return F.when(prev_is_negator, -w).otherwise(w)
 
         return F.aggregate(F.transform(token_array, signed), F.lit(0), lambda acc, w: acc + w)
 
     def sentence_class(self, sentence: Column) -> Column:
-        """Class 0-4 of one sentence: 2 plus its token weight sum, clamped."""
+        """Class 0-4 of one sentence: 2 plus its token weight sum, clamped.
+
+        The token array is referenced inside the lambda; callers scoring a
+        large table should materialize it as a column first (see
+        :meth:`add_class`) so it is extracted once per row.
+        """
         return clamp_class(self.token_sum(tokens(sentence))).cast("int")
 
+    def add_class(self, df: DataFrame, sentence: str, out: str = "class") -> DataFrame:
+        """Add the class of column ``sentence``, extracting its tokens once per row."""
+        toks = f"_{out}_tokens"
+        return (
+            df.withColumn(toks, tokens(F.col(sentence)))
+            .withColumn(out, F.when(F.col(sentence).isNotNull(), clamp_class(self.token_sum(F.col(toks))).cast("int")))
+            .drop(toks)
+        )
+
 
 class LexiconTooLarge(ValueError):
     """The word list is too long to inline into the plan."""

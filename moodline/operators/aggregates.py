@@ -32,12 +32,23 @@ def scored_posts_once(posts: DataFrame, lexicon: DataFrame, lang: str | None = "
     if lang is not None:
         rows = rows.where((F.col("lang") == F.lit(lang)) | F.col("lang").isNull())
     scored = scored_rows(rows.select("post_id", "created_at", "received_at", "lang", "is_retweet", "text"), lexicon)
-    text_part = F.struct(
-        F.col("class").alias("class"),
-        F.array_distinct(tx.tokens(F.col("text"))).alias("toks"),
-        *[c.alias(name) for name, c in extra.items()],
+    # Everything drawn from the text is computed before the fold, so the
+    # fold moves token arrays and ints rather than whole texts.
+    narrow = scored.select(
+        "post_id",
+        "created_at",
+        "received_at",
+        "lang",
+        "is_retweet",
+        "class",
+        F.struct(
+            F.col("class").alias("class"),
+            F.when(F.col("class").isNotNull(), F.array_distinct(tx.tokens(F.col("text")))).alias("toks"),
+            *[F.when(F.col("class").isNotNull(), c).alias(name) for name, c in extra.items()],
+        ).alias("text_part"),
     )
-    folded = scored.groupBy("post_id").agg(
+    text_part = F.col("text_part")
+    folded = narrow.groupBy("post_id").agg(
         F.min_by("created_at", "received_at").alias("created_at"),
         first_known("lang"),
         first_known("is_retweet"),

@@ -40,7 +40,7 @@ def add_sentence_class(df: DataFrame, sentence: str, lexicon: DataFrame, keys: l
         lex = tx.Lexicon.from_table(lexicon)
     except tx.LexiconTooLarge:
         return score_token_table(df, sentence, lexicon, keys, out)
-    return df.withColumn(out, F.when(F.col(sentence).isNotNull(), lex.sentence_class(F.col(sentence))))
+    return lex.add_class(df, sentence, out)
 
 
 def score_token_table(df: DataFrame, sentence: str, lexicon: DataFrame, keys: list[str], out: str = "class") -> DataFrame:
@@ -75,9 +75,11 @@ def score_sentences(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def with_main_sentence(posts: DataFrame) -> DataFrame:
     """Add ``reject_reason`` and ``main_sentence`` (longest sentence, null when rejected)."""
-    reason = tx.reject_reason(F.col("text"))
-    return posts.withColumn("reject_reason", reason).withColumn(
-        "main_sentence", F.when(reason.isNull(), tx.longest(tx.sentences(F.col("text"))))
+    with_reason = posts.withColumn("reject_reason", tx.reject_reason(F.col("text")))
+    return (
+        with_reason.withColumn("_sentences", F.when(F.col("reject_reason").isNull(), tx.sentences(F.col("text"))))
+        .withColumn("main_sentence", tx.longest(F.col("_sentences")))
+        .drop("_sentences")
     )
 
 
@@ -93,9 +95,7 @@ def scored_rows(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     except tx.LexiconTooLarge:
         keyed = withmain.withColumn("_row", F.monotonically_increasing_id())
         return score_token_table(keyed, "main_sentence", lexicon, ["_row"]).drop("_row")
-    return withmain.withColumn(
-        "class", F.when(F.col("main_sentence").isNotNull(), lex.sentence_class(F.col("main_sentence")))
-    )
+    return lex.add_class(withmain, "main_sentence")
 
 
 def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:

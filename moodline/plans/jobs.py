@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from moodline.functions import times
 from moodline.operators import aggregates, messages, model, payloads, posts, sentiment, series
 from moodline.plans import flagship, store
-from moodline.session import shared_dir, use_utc
+from moodline.session import checkpoint_root, shared_dir, use_utc
 from moodline.sources import messages as message_io
 from moodline.sources import tables as src
 
@@ -309,7 +309,8 @@ def sentiment_price_batch(
     use_utc(spark)
     results_path = results_path or shared_dir(spark, "results")
     quarantine_path = quarantine_path or shared_dir(spark, "quarantine")
-    rows = sentiment_price_results(spark, data_dir, interval_min, symbols, default_symbol)
+    checkpoint_root(spark)
+    rows = sentiment_price_results(spark, data_dir, interval_min, symbols, default_symbol).checkpoint(eager=True)
     write_quarantine(spark, data_dir, quarantine_path, default_symbol)
     store.upsert(spark, results_path, rows)
     keys = rows.select("symbol", "bucket_start")

@@ -82,7 +82,8 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def upsert(spark: SparkSession, path: str, results: DataFrame, display_zone: str = times.DISPLAY_ZONE) -> None:
     """Merge result rows into the store by ``(symbol, bucket_start)``; new rows replace old ones."""
     create_store(spark, path)
-    new = _partitioned(as_stored(results, display_zone))
+    checkpoint_root(spark)
+    new = _partitioned(as_stored(results, display_zone)).checkpoint(eager=True)
     merge_by_key(spark, path, new, KEY, PARTITION, STORE_SCHEMA)
 
 

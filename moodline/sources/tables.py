@@ -52,18 +52,32 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return spark.read.format(fmt).schema(schema).load(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than the cluster has slots.
+
+    Parquet splits at row groups, so a small landing written as one row group
+    is read by a single task and everything up to the first shuffle (text
+    scoring, JSON parsing) would run on one core. Large landings have many
+    splits and pass through unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def scan_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed posts, every row as landed (repeats, nulls and blank text included)."""
-    return read_declared(spark, table_path(data_dir, "posts"), schemas.POSTS)
+    return spread(read_declared(spark, table_path(data_dir, "posts"), schemas.POSTS))
 
 
 def scan_quote_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed quote API responses; ``body`` stays raw text."""
-    return read_declared(spark, table_path(data_dir, "quote_payloads"), schemas.QUOTE_PAYLOADS)
+    return spread(read_declared(spark, table_path(data_dir, "quote_payloads"), schemas.QUOTE_PAYLOADS))
 
 
 def scan_quote_messages(spark: SparkSession, data_dir: str) -> DataFrame:
