@@ -1,9 +1,9 @@
 """A trained five-class sentiment model over post text (MLlib).
 
-The pipeline tokenizes text like the lexicon scorer does (runs of
-``[a-z0-9]``), adds word pairs so that negations such as "not good" are
-visible, hashes both into a sparse vector, weighs it by IDF and fits a
-multinomial logistic regression. Training and scoring are MLlib stages, so
+The pipeline marks negation the classic way (the word after "not", "no",
+"never" and the like becomes its own ``not<word>`` token), tokenizes like the
+lexicon scorer does (runs of ``[a-z0-9]``), hashes the words into a sparse
+vector, weighs it by IDF and fits a multinomial logistic regression. Training and scoring are MLlib stages, so
 they run inside Spark tasks; the fitted model is saved to a folder and
 loaded once per job, and MLlib ships its coefficients to the executors.
 """
@@ -14,28 +14,31 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions import text as tx
 from moodline.operators.posts import first_known, once_per_post
 
-FEATURE_BITS = 15
+FEATURE_BITS = 16
+# Common English negation words; the word right after one is marked as negated.
+NEGATION_WORDS = ("not", "no", "never", "hardly", "nothing", "none", "cannot", "dont", "isnt", "wasnt")
+NEGATED_WORD = r"(?<![a-z0-9])(" + "|".join(NEGATION_WORDS) + r")[^a-z0-9]+([a-z0-9]+)"
 
 
-def build_pipeline(max_iter: int = 100, reg: float = 0.02) -> Pipeline:
-    words = RegexTokenizer(inputCol="text", outputCol="words", pattern=tx.TOKEN_PATTERN, gaps=False, toLowercase=True)
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs")
-    tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=1 << FEATURE_BITS)
-    tf_pairs = HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=1 << FEATURE_BITS)
-    both = VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf")
+def build_pipeline(max_iter: int = 50, reg: float = 0.003) -> Pipeline:
+    marked = SQLTransformer(
+        statement=f"SELECT *, regexp_replace(lower(text), '{NEGATED_WORD}', '$1 not$2') AS marked_text FROM __THIS__"
+    )
+    words = RegexTokenizer(inputCol="marked_text", outputCol="words", pattern=tx.TOKEN_PATTERN, gaps=False, toLowercase=True)
+    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << FEATURE_BITS)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", predictionCol="prediction", family="multinomial",
         maxIter=max_iter, regParam=reg, elasticNetParam=0.0,
     )
-    return Pipeline(stages=[words, pairs, tf_words, tf_pairs, both, idf, lr])
+    return Pipeline(stages=[marked, words, tf, idf, lr])
 
 
 @dataclass
@@ -71,8 +74,8 @@ def train(posts: DataFrame, labels: DataFrame, cutoff: str, path: str) -> Traine
     """Fit on labels of posts written before ``cutoff``, test on the rest, save to ``path``."""
     rows = labelled_rows(posts, labels)
     c = F.to_timestamp(F.lit(cutoff))
-    train_rows = rows.where(F.col("created_at") < c)
-    test_rows = rows.where(F.col("created_at") >= c)
+    train_rows = rows.where(F.col("created_at") < c).persist()
+    test_rows = rows.where(F.col("created_at") >= c).persist()
     model = build_pipeline().fit(train_rows)
     model.write().overwrite().save(path)
     stats = (
@@ -85,12 +88,15 @@ def train(posts: DataFrame, labels: DataFrame, cutoff: str, path: str) -> Traine
     )
     majority = test_rows.groupBy("label").count().agg(F.max("count").alias("m")).first().m
     n_test = stats.n or 0
+    n_train = train_rows.count()
+    train_rows.unpersist()
+    test_rows.unpersist()
     return TrainedModel(
         model=model,
         path=path,
         test_accuracy=stats.accuracy,
         majority_share=(majority / n_test) if n_test else None,
-        n_train=train_rows.count(),
+        n_train=n_train,
         n_test=n_test,
     )
 

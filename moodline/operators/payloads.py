@@ -91,7 +91,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
         .when(F.col("feed") == "B", feed_b)
         .otherwise(F.lit("unknown_feed"))
     )
-    n_bars = F.when(reason.isNull(), F.coalesce(F.size(series), F.size(bars)))
+    n_bars = F.when(reason.isNull(), F.when(F.col("feed") == "A", F.size(series)).otherwise(F.size(bars)))
     flagged = parsed.select("symbol", "seq", "feed", reason.alias("reject_reason"), n_bars.cast("int").alias("n_bars"))
     return flagged.groupBy("symbol", "seq").agg(
         *[F.any_value(c).alias(c) for c in ("feed", "reject_reason", "n_bars")]

@@ -343,6 +343,191 @@ UNPACK_SERIES = """
 SELECT strftime(timezone('Europe/Stockholm', bucket_start), '%Y-%m-%dT%H:%M') AS timegen_text, symbol, close, avg_sentiment
 FROM stored_series"""
 
+# Landed responses once per (symbol, seq), parsed; feed A bars by key, feed B bars by position.
+_PAYLOADS = """
+pay AS (
+  SELECT symbol, seq, any_value(feed) AS feed, any_value(interval_min) AS interval_min, any_value(body) AS body
+  FROM quote_payloads GROUP BY symbol, seq
+),
+pay_parsed AS (
+  SELECT symbol, seq, feed, interval_min, json_valid(body) AS is_json,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+              THEN json_extract(body, '$."Time Series (' || interval_min || 'min)"') END AS series,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END AS bars
+  FROM pay
+),
+keyed AS (
+  SELECT symbol, seq, interval_min, k,
+         CASE WHEN regexp_full_match(k, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(k, '%Y-%m-%d %H:%M:%S') END AS market_time,
+         json_extract_string(series, '$."' || k || '"."4. close"') AS close_text,
+         CASE WHEN regexp_full_match(regexp_replace(json_extract_string(series, '$."' || k || '"."4. close"'), '^[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z', '', 'g'),
+                                     '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(regexp_replace(json_extract_string(series, '$."' || k || '"."4. close"'), '^[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z', '', 'g') AS DOUBLE) END AS close
+  FROM pay_parsed, unnest(json_keys(series)) t(k)
+  WHERE feed = 'A' AND json_type(series) = 'OBJECT'
+),
+arrayed AS (
+  SELECT symbol, seq, interval_min, CAST(i - 1 AS INTEGER) AS pos,
+         CASE WHEN json_type(e, '$.close') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract_string(e, '$.close') AS DOUBLE) END AS close,
+         CASE WHEN regexp_full_match(json_extract_string(e, '$.date'), '[0-9]{8}')
+               AND regexp_full_match(json_extract_string(e, '$.minute'), '[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(json_extract_string(e, '$.date') || ' ' || json_extract_string(e, '$.minute'), '%Y%m%d %H:%M') END AS market_time,
+         len(bars) AS n
+  FROM pay_parsed, unnest(bars) WITH ORDINALITY t(e, i)
+  WHERE feed = 'B'
+),
+newest_keyed AS (
+  SELECT symbol, seq, close, close_text, market_time, max_key, n FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, seq ORDER BY market_time DESC NULLS LAST, k DESC) AS rn,
+           max(k) OVER (PARTITION BY symbol, seq) AS max_key, count(*) OVER (PARTITION BY symbol, seq) AS n
+    FROM keyed)
+  WHERE rn = 1
+),
+last_arrayed AS (SELECT * FROM arrayed WHERE pos = n - 1),
+payload_checks AS (
+  SELECT p.symbol, p.seq, p.feed,
+         CASE WHEN NOT p.is_json THEN 'not_json'
+              WHEN p.feed = 'A' THEN
+                CASE WHEN p.series IS NULL OR json_type(p.series) <> 'OBJECT' THEN 'no_series'
+                     WHEN len(json_keys(p.series)) = 0 THEN 'empty_series'
+                     WHEN nk.close IS NULL THEN 'no_close' END
+              WHEN p.feed = 'B' THEN
+                CASE WHEN p.bars IS NULL THEN 'no_series'
+                     WHEN len(p.bars) = 0 THEN 'empty_series'
+                     WHEN la.close IS NULL THEN 'no_close' END
+              ELSE 'unknown_feed' END AS reason,
+         CASE WHEN p.feed = 'A' THEN len(json_keys(p.series)) ELSE len(p.bars) END AS n
+  FROM pay_parsed p
+  LEFT JOIN newest_keyed nk ON nk.symbol = p.symbol AND nk.seq = p.seq AND p.feed = 'A'
+  LEFT JOIN last_arrayed la ON la.symbol = p.symbol AND la.seq = p.seq AND p.feed = 'B'
+)"""
+
+VALIDATE_PAYLOADS = "WITH " + _PAYLOADS + """
+SELECT symbol, seq, feed, reason AS reject_reason, CAST(CASE WHEN reason IS NULL THEN n END AS INTEGER) AS n_bars
+FROM payload_checks"""
+
+EXTRACT_KEYED_BARS = "WITH " + _PAYLOADS + """
+SELECT symbol, seq, interval_min, market_time, close FROM keyed"""
+
+EXTRACT_ARRAY_BARS = "WITH " + _PAYLOADS + """
+SELECT symbol, seq, pos, interval_min, market_time, close FROM arrayed"""
+
+NEWEST_KEYED_BAR = "WITH " + _PAYLOADS + """
+SELECT symbol, seq, market_time, close FROM newest_keyed"""
+
+LAST_ARRAY_BAR = "WITH " + _PAYLOADS + """
+SELECT symbol, seq, pos, market_time, close FROM last_arrayed"""
+
+TRUNCATE_PRICE = "WITH " + _PAYLOADS + """
+SELECT symbol, seq, CAST(trunc(close) AS INTEGER) AS close_int FROM last_arrayed"""
+
+FILTER_ON_GRID = "WITH " + _PAYLOADS + """
+SELECT symbol, seq, pos, market_time, close FROM arrayed WHERE minute(market_time) % interval_min = 0"""
+
+LATEST_REVISION = "WITH " + _PAYLOADS + """
+SELECT symbol, interval_min, market_time, arg_max(close, seq) AS close, max(seq) AS seq, count(*) AS n_versions
+FROM keyed WHERE close IS NOT NULL GROUP BY symbol, interval_min, market_time"""
+
+_MERGED_QUOTES = _PAYLOADS + """,
+candidates AS (
+  SELECT symbol, seq, market_time, close, 'A' AS feed FROM keyed WHERE interval_min = 5
+  UNION ALL
+  SELECT symbol, seq, market_time, close, 'B' AS feed FROM arrayed WHERE minute(market_time) % 5 = 0
+),
+merged AS (
+  SELECT symbol, timezone('America/New_York', market_time) AS quote_ts, arg_max(close, seq) AS close,
+         max(seq) AS seq, arg_max(feed, seq) AS feed
+  FROM candidates WHERE close IS NOT NULL AND market_time IS NOT NULL
+  GROUP BY 1, 2
+)"""
+
+MERGE_QUOTE_FEEDS = "WITH " + _MERGED_QUOTES + """
+SELECT symbol, quote_ts, close, seq, feed FROM merged"""
+
+SENTIMENT_PRICE_FROM_PAYLOADS = "WITH " + _FACTS + "," + _MERGED_QUOTES + """,
+means AS (""" + _interval_sentiment(5) + """
+)
+SELECT m.symbol, m.bucket_start, q.close, m.avg_sentiment, m.n_posts, m.last_post_at
+FROM means m JOIN merged q ON q.symbol = m.symbol AND q.quote_ts = m.bucket_start"""
+
+_PRODUCED = _PAYLOADS + """,
+cand_a AS (
+  SELECT nk.symbol, nk.seq, '"' || (json_extract_string(p.series, '$."' || nk.max_key || '"."4. close"')) || '",' || nk.max_key AS value
+  FROM newest_keyed nk JOIN pay_parsed p ON p.symbol = nk.symbol AND p.seq = nk.seq
+),
+cand_b AS (
+  SELECT la.symbol, la.seq,
+         regexp_replace(CAST(la.close AS VARCHAR), '\\.0$', '') || ',' || strftime(la.market_time, '%Y-%m-%d %H:%M:00') AS value
+  FROM last_arrayed la
+  WHERE la.close IS NOT NULL AND la.market_time IS NOT NULL AND minute(la.market_time) % la.interval_min = 0
+),
+msgs_a AS (
+  SELECT symbol, value, seq FROM (
+    SELECT *, lag(value) OVER (PARTITION BY symbol ORDER BY seq) AS prev FROM cand_a WHERE value IS NOT NULL)
+  WHERE prev IS NULL OR prev <> value
+),
+msgs_b AS (
+  SELECT symbol, value, seq FROM (
+    SELECT *, lag(value) OVER (PARTITION BY symbol ORDER BY seq) AS prev FROM cand_b WHERE value IS NOT NULL)
+  WHERE prev IS NULL OR prev <> value
+)"""
+
+FEED_A_TO_MESSAGES = "WITH " + _PRODUCED + """
+SELECT symbol, value, seq FROM msgs_a"""
+
+FEED_B_TO_MESSAGES = "WITH " + _PRODUCED + """
+SELECT symbol, value, seq FROM msgs_b"""
+
+WRITE_QUOTE_MESSAGES = "WITH " + _PRODUCED + """
+SELECT symbol AS key, value, seq FROM msgs_a UNION ALL SELECT symbol AS key, value, seq FROM msgs_b"""
+
+ENCODE_QUOTES = "WITH " + _MESSAGES + """
+SELECT symbol, quote_ts,
+       regexp_replace(CAST(close AS VARCHAR), '\\.0$', '') || ',' || strftime(timezone('America/New_York', quote_ts), '%Y-%m-%d %H:%M:%S') AS value
+FROM decoded"""
+
+QUARANTINE_REPORT = "WITH " + _POSTS_ONCE + "," + _PAYLOADS + """,
+post_reasons AS (
+  SELECT CASE WHEN text IS NULL THEN 'null_text' WHEN text = '' THEN 'empty_text'
+              WHEN regexp_matches(text, '^[ \\t\\r\\n]*\\z') THEN 'blank_text' END AS reason
+  FROM posts_once
+),
+message_reasons AS (
+  SELECT CASE WHEN value IS NULL OR regexp_replace(value, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z', '', 'g') = '' THEN 'no_value'
+              WHEN NOT contains(value, ',') THEN 'no_time'
+              WHEN price IS NULL THEN 'bad_price'
+              WHEN wall IS NULL THEN 'bad_time' END AS reason
+  FROM (
+    SELECT value,
+      CASE WHEN regexp_full_match(regexp_replace(replace(string_split(value, ',')[1], '"', ''), '^[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z', '', 'g'),
+                                  '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           THEN TRY_CAST(regexp_replace(replace(string_split(value, ',')[1], '"', ''), '^[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z', '', 'g') AS DOUBLE) END AS price,
+      CASE WHEN regexp_full_match(regexp_replace(string_split(value, ',')[2], '^[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           THEN try_strptime(regexp_replace(string_split(value, ',')[2], '^[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z', '', 'g'), '%Y-%m-%d %H:%M:%S')
+           WHEN regexp_full_match(regexp_replace(string_split(value, ',')[2], '^[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z', '', 'g'), '[0-9]{4}:[0-9]{2}:[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           THEN try_strptime(regexp_replace(string_split(value, ',')[2], '^[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z', '', 'g'), '%Y:%m:%d %H:%M:%S') END AS wall
+    FROM quote_messages)
+),
+all_reasons AS (
+  SELECT 'posts' AS source, reason FROM post_reasons
+  UNION ALL SELECT 'quote_payloads', reason FROM payload_checks
+  UNION ALL SELECT 'quote_messages', reason FROM message_reasons
+)
+SELECT source, reason, count(*) AS n FROM all_reasons WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+LATE_POST_REFRESH = "WITH " + _FACTS + f""",
+arrivals AS (SELECT post_id, min(received_at) AS first_in, min(created_at) AS c_at FROM posts GROUP BY post_id),
+late AS (SELECT post_id FROM arrivals WHERE first_in >= TIMESTAMPTZ '2026-10-26 00:00:00+00' AND c_at < TIMESTAMPTZ '2026-10-26 00:00:00+00'),
+per_bucket AS (
+  SELECT symbol, {_bucket('t_us', 60)} AS bucket_start, avg(class) AS avg_sentiment, count(*) AS n_posts,
+         max(created_at) AS last_post_at, count(*) FILTER (WHERE post_id IN (SELECT post_id FROM late)) AS n_late
+  FROM facts GROUP BY 1, 2
+)
+SELECT * FROM per_bucket WHERE n_late > 0"""
+
+
 # Query name -> reference statement.
 BY_QUERY = {
     "score_posts": SCORE_POSTS,
@@ -382,4 +567,20 @@ BY_QUERY = {
     "chart_series": CHART_SERIES,
     "order_series": ORDER_SERIES,
     "unpack_series": UNPACK_SERIES,
+    "validate_payloads": VALIDATE_PAYLOADS,
+    "extract_keyed_bars": EXTRACT_KEYED_BARS,
+    "extract_array_bars": EXTRACT_ARRAY_BARS,
+    "newest_keyed_bar": NEWEST_KEYED_BAR,
+    "last_array_bar": LAST_ARRAY_BAR,
+    "truncate_price": TRUNCATE_PRICE,
+    "filter_on_grid": FILTER_ON_GRID,
+    "latest_revision": LATEST_REVISION,
+    "merge_quote_feeds": MERGE_QUOTE_FEEDS,
+    "sentiment_price_from_payloads": SENTIMENT_PRICE_FROM_PAYLOADS,
+    "feed_a_to_messages": FEED_A_TO_MESSAGES,
+    "feed_b_to_messages": FEED_B_TO_MESSAGES,
+    "write_quote_messages": WRITE_QUOTE_MESSAGES,
+    "encode_quotes": ENCODE_QUOTES,
+    "quarantine_report": QUARANTINE_REPORT,
+    "late_post_refresh": LATE_POST_REFRESH,
 }
