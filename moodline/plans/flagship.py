@@ -175,3 +175,29 @@ def rejected_inputs(posts_df: DataFrame, msgs: DataFrame, default_symbol: str =
         "reject_reason",
     )
     return p.unionByName(m)
+
+
+def sentiment_price_correlation(results: DataFrame, interval_min: int = 60, market_zone: str = times.MARKET_ZONE) -> DataFrame:
+    """Per symbol and market trading day: correlation of interval sentiment with the next interval's return.
+
+    Each result row is paired with the row of the same symbol exactly one
+    interval later through an equi-join on the shifted bucket start, so the
+    pairing needs no ordered window. The return is the relative change of the
+    close to the next bucket. ``corr`` is null for fewer than two pairs or a
+    constant series.
+    """
+    times.check_interval(interval_min)
+    later = results.select(
+        "symbol",
+        F.timestamp_micros(F.unix_micros("bucket_start") - F.lit(interval_min * 60_000_000)).alias("bucket_start"),
+        F.col("close").alias("next_close"),
+    )
+    pairs = results.join(later, ["symbol", "bucket_start"]).where((F.col("close") > 0) & F.col("next_close").isNotNull())
+    ret = (F.col("next_close") - F.col("close")) / F.col("close")
+    day = F.to_date(F.from_utc_timestamp(F.col("bucket_start"), market_zone)).alias("trade_date")
+    return pairs.groupBy("symbol", day).agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.corr("avg_sentiment", ret).alias("corr"),
+        F.avg("avg_sentiment").alias("mean_sentiment"),
+        F.avg(ret).alias("mean_return"),
+    )

@@ -116,12 +116,15 @@ def score_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.score_sentences(src.scan_posts(spark, data_dir), src.scan_lexicon(spark, data_dir))
 
 
-def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.score_posts(src.scan_posts(spark, data_dir), src.scan_lexicon(spark, data_dir))
+def score_posts(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Class of every post with usable text; posts whose text cannot be scored go to quarantine with a reason."""
+    posts_df = src.scan_posts(spark, data_dir)
+    sentiment.rejected_posts(posts_df).write.mode("overwrite").parquet(quarantine_path or shared_dir(spark, "post_quarantine"))
+    return sentiment.score_posts(posts_df, src.scan_lexicon(spark, data_dir))
 
 
 def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.label_sentiment(score_posts(spark, data_dir))
+    return sentiment.label_sentiment(sentiment.score_posts(src.scan_posts(spark, data_dir), src.scan_lexicon(spark, data_dir)))
 
 
 # --- sentiment aggregates -------------------------------------------------------------
@@ -204,8 +207,10 @@ def _publish(spark: SparkSession, produced: DataFrame, rejected: DataFrame, name
     """Write produced messages to a fresh message folder, log reject counts, read the folder back."""
     target = shared_dir(spark, name)
     message_io.write_messages(produced, target)
-    counts = {r.reject_reason: r.n for r in rejected.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("n")).collect()}
-    log.info("%s: invalid responses by reason %s", name, json.dumps(counts, sort_keys=True))
+    counts = rejected.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("n"))
+    counts.write.mode("overwrite").parquet(target + "_invalid_responses")
+    summary = {r.reject_reason: r.n for r in spark.read.parquet(target + "_invalid_responses").collect()}
+    log.info("%s: invalid responses by reason %s", name, json.dumps(summary, sort_keys=True))
     return message_io.read_messages(spark, target)
 
 
@@ -254,8 +259,15 @@ def convert_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.convert_zones(src.scan_quote_messages(spark, data_dir))
 
 
-def decode_quote_messages(spark: SparkSession, data_dir: str, default_symbol: str = DEFAULT_SYMBOL) -> DataFrame:
-    return messages.decode_quote_messages(src.scan_quote_messages(spark, data_dir), default_symbol)
+def decode_quote_messages(
+    spark: SparkSession, data_dir: str, default_symbol: str = DEFAULT_SYMBOL, quarantine_path: str | None = None
+) -> DataFrame:
+    """One clean close per symbol and bar; unreadable messages go to quarantine with a reason."""
+    msgs = src.scan_quote_messages(spark, data_dir)
+    messages.rejected_messages(msgs, default_symbol).write.mode("overwrite").parquet(
+        quarantine_path or shared_dir(spark, "message_quarantine")
+    )
+    return messages.decode_quote_messages(msgs, default_symbol)
 
 
 def changed_quotes(spark: SparkSession, data_dir: str, default_symbol: str = DEFAULT_SYMBOL) -> DataFrame:
@@ -263,7 +275,7 @@ def changed_quotes(spark: SparkSession, data_dir: str, default_symbol: str = DEF
 
 
 def encode_quotes(spark: SparkSession, data_dir: str, default_symbol: str = DEFAULT_SYMBOL) -> DataFrame:
-    return messages.encode_quotes(decode_quote_messages(spark, data_dir, default_symbol))
+    return messages.encode_quotes(messages.decode_quote_messages(src.scan_quote_messages(spark, data_dir), default_symbol))
 
 
 def quote_arrival_lag(spark: SparkSession, data_dir: str, default_symbol: str = DEFAULT_SYMBOL) -> DataFrame:
@@ -355,6 +367,11 @@ def late_post_refresh(spark: SparkSession, data_dir: str, cutoff: str = LATE_CUT
     return refreshed
 
 
+def sentiment_price_correlation(spark: SparkSession, data_dir: str, interval_min: int = 60) -> DataFrame:
+    """Does sentiment lead price? Per symbol and trading day, sentiment against the next interval's return."""
+    return flagship.sentiment_price_correlation(sentiment_price_results(spark, data_dir, interval_min), interval_min)
+
+
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagship.quarantine_report(
         src.scan_posts(spark, data_dir), src.scan_quote_payloads(spark, data_dir), src.scan_quote_messages(spark, data_dir)

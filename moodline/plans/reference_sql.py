@@ -192,6 +192,16 @@ results AS (
 SENTIMENT_PRICE_BATCH = _FLAGSHIP + """
 SELECT * FROM results"""
 
+SENTIMENT_PRICE_CORRELATION = _FLAGSHIP + """,
+pairs AS (
+  SELECT r.symbol, r.bucket_start, r.avg_sentiment, (n.close - r.close) / r.close AS ret
+  FROM results r JOIN results n ON n.symbol = r.symbol AND n.bucket_start = r.bucket_start + INTERVAL 60 MINUTE
+  WHERE r.close > 0
+)
+SELECT symbol, CAST(timezone('America/New_York', bucket_start) AS DATE) AS trade_date, count(*) AS n_pairs,
+       corr(avg_sentiment, ret) AS corr, avg(avg_sentiment) AS mean_sentiment, avg(ret) AS mean_return
+FROM pairs GROUP BY 1, 2"""
+
 PREVIEW_RESULTS = _FLAGSHIP + """
 SELECT CAST(row_number() OVER (ORDER BY symbol, bucket_start) AS INTEGER) AS pos, *
 FROM results ORDER BY symbol, bucket_start LIMIT 10"""
@@ -544,6 +554,7 @@ BY_QUERY = {
     "changed_quotes": CHANGED_QUOTES,
     "sentiment_price_batch": SENTIMENT_PRICE_BATCH,
     "preview_results": PREVIEW_RESULTS,
+    "sentiment_price_correlation": SENTIMENT_PRICE_CORRELATION,
     "pack_result": PACK_RESULT,
     "multi_interval_results": MULTI_INTERVAL_RESULTS,
     "unmatched_buckets": UNMATCHED_BUCKETS,

@@ -60,10 +60,13 @@ def spread(df: DataFrame) -> DataFrame:
     scoring, JSON parsing) would run on one core. Large landings have many
     splits and pass through unchanged.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the scan as it is.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def table_path(data_dir: str, name: str) -> str:
