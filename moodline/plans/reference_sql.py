@@ -538,6 +538,52 @@ per_bucket AS (
 SELECT * FROM per_bucket WHERE n_late > 0"""
 
 
+# Closed 5-minute intervals of the event-time join: those ending at or before
+# W = min(latest counted post, latest valid quote) - 4 days.
+STREAM_SENTIMENT_VS_PRICE = "WITH " + _FACTS + "," + _MESSAGES + """,
+means AS (""" + _interval_sentiment(5) + """
+),
+results AS (
+  SELECT m.symbol, m.bucket_start, d.close, m.avg_sentiment, m.n_posts, m.last_post_at
+  FROM means m JOIN decoded d ON d.symbol = m.symbol AND d.quote_ts = m.bucket_start
+),
+w AS (SELECT least((SELECT max(created_at) FROM facts), (SELECT max(quote_ts) FROM msg_valid)) - INTERVAL 4 DAY AS w)
+SELECT r.* FROM results r, w WHERE r.bucket_start + INTERVAL 5 MINUTE <= w.w"""
+
+STREAM_SCORE_POSTS = "WITH " + _SCORED + """,
+first_scored AS (
+  SELECT p.post_id, min(p.received_at) AS received_at
+  FROM posts p
+  WHERE p.text IS NOT NULL AND NOT regexp_matches(p.text, '^[ \\t\\r\\n]*\\z')
+  GROUP BY p.post_id
+)
+SELECT s.post_id, s.created_at, f.received_at, s.main_sentence, s.class
+FROM scored s JOIN first_scored f USING (post_id)"""
+
+STREAM_POST_QUARANTINE = """
+WITH flagged AS (
+  SELECT post_id, received_at,
+         text IS NULL OR regexp_matches(text, '^[ \\t\\r\\n]*\\z') AS no_text,
+         row_number() OVER (PARTITION BY post_id ORDER BY received_at) AS rn
+  FROM posts
+)
+SELECT post_id, received_at, CASE WHEN no_text THEN 'no_text' ELSE 'repeat' END AS reason
+FROM flagged WHERE no_text OR rn > 1"""
+
+STREAM_QUOTE_INGEST = "WITH " + _PRODUCED + """
+SELECT symbol, 'A' AS feed, value, seq FROM msgs_a UNION ALL SELECT symbol, 'B' AS feed, value, seq FROM msgs_b"""
+
+# Streaming jobs whose final output a statement gives (read as one backlog).
+STREAM_BY_QUERY = {
+    "stream_interval_sentiment": INTERVAL_SENTIMENT,
+    "sentiment_price_stream": SENTIMENT_PRICE_BATCH,
+    "stream_changed_quotes": CHANGED_QUOTES,
+    "stream_sentiment_vs_price": STREAM_SENTIMENT_VS_PRICE,
+    "stream_score_posts": STREAM_SCORE_POSTS,
+    "stream_post_quarantine": STREAM_POST_QUARANTINE,
+    "stream_quote_ingest": STREAM_QUOTE_INGEST,
+}
+
 # Query name -> reference statement.
 BY_QUERY = {
     "score_posts": SCORE_POSTS,

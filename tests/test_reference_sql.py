@@ -1,7 +1,8 @@
 """Every job with a reference statement returns exactly the statement's rows.
 
-Runs on the sf0.01 tables and on the small odd tables (nulls, repeated rows,
-repeated keys, copies of a post that miss fields).
+Batch jobs run on the sf0.01 tables and on the small odd tables (nulls,
+repeated rows, repeated keys, copies of a post that miss fields); streaming
+jobs run on sf0.01 read as one backlog.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import pytest
 
 from conftest import assert_same_rows, duck_rows, duck_views, scale_dir, spark_rows
 from moodline.plans import jobs, reference_sql
+from moodline.streaming import jobs as stream_jobs
 
 QUERIES = sorted(reference_sql.BY_QUERY)
 
@@ -26,3 +28,11 @@ def test_job_matches_reference(spark, dataset, name):
     expected = duck_rows(con, reference_sql.BY_QUERY[name])
     actual = spark_rows(getattr(jobs, name)(spark, folder))
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.STREAM_BY_QUERY))
+def test_stream_matches_reference_after_backlog(spark, name):
+    folder = scale_dir("sf0.01")
+    expected = duck_rows(duck_views(folder), reference_sql.STREAM_BY_QUERY[name])
+    actual = spark_rows(getattr(stream_jobs, name)(spark, folder))
+    assert_same_rows(actual, expected)
