@@ -547,7 +547,7 @@ results AS (
   SELECT m.symbol, m.bucket_start, d.close, m.avg_sentiment, m.n_posts, m.last_post_at
   FROM means m JOIN decoded d ON d.symbol = m.symbol AND d.quote_ts = m.bucket_start
 ),
-w AS (SELECT least((SELECT max(created_at) FROM facts), (SELECT max(quote_ts) FROM msg_valid)) - INTERVAL 4 DAY AS w)
+w AS (SELECT least((SELECT max(created_at) FROM facts), (SELECT max(quote_ts) FROM msg_valid)) - INTERVAL 96 HOUR AS w)
 SELECT r.* FROM results r, w WHERE r.bucket_start + INTERVAL 5 MINUTE <= w.w"""
 
 STREAM_SCORE_POSTS = "WITH " + _SCORED + """,
