@@ -160,7 +160,10 @@ def tracked_post_facts(spark: SparkSession, data_dir: str, path: str | None = No
     """Persist one scored fact row per counted post and symbol, partitioned by date of writing."""
     target = path or shared_dir(spark, "post_facts")
     facts = aggregates.tracked_post_facts(_facts(spark, data_dir))
-    facts.withColumn("created_date", F.to_date("created_at")).write.mode("overwrite").partitionBy("created_date").parquet(target)
+    dated = facts.withColumn("created_date", F.to_date("created_at"))
+    # Range partitioning keeps each task on a few neighbouring dates (few files per
+    # date) and splits a busy date across tasks.
+    dated.repartitionByRange("created_date", "post_id").write.mode("overwrite").partitionBy("created_date").parquet(target)
     return spark.read.parquet(target).drop("created_date")
 
 

@@ -23,7 +23,9 @@ def write_messages(produced: DataFrame, path: str, fmt: str = "parquet", options
     if fmt == "kafka":
         rows.select("key", "value").write.format("kafka").options(**(options or {})).save()
         return
-    rows.repartition("key").sortWithinPartitions("key", "seq").write.mode("overwrite").format(fmt).save(path)
+    # Range partitioning on (key, seq) keeps a key's messages contiguous and in
+    # seq order across files while splitting a busy key over several tasks.
+    rows.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq").write.mode("overwrite").format(fmt).save(path)
 
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
