@@ -69,21 +69,31 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per SparkContext.
 
     Steps that run Python on executors (grouped state, partition scans) call
-    back into the package. When the package is not installed on the workers,
-    it is zipped below the shared folder and added with ``addPyFile``.
+    back into the package. The package is zipped in memory, written below the
+    shared folder through Hadoop's file system API and added with
+    ``addPyFile``, so workers fetch it from shared storage.
     """
     sc = spark.sparkContext
-    if sc.getLocalProperty("moodline.shipped") == "1" or getattr(sc, "_moodline_shipped", False):
+    if getattr(sc, "_moodline_shipped", False):
         return
-    import shutil
+    import io
+    import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = shared_dir(spark, "pylib").removeprefix("file:")
-    if "://" in target:
-        local = tempfile.mkdtemp(prefix="moodline-lib-")
-        archive = shutil.make_archive(os.path.join(local, "moodline"), "zip", os.path.dirname(package_dir), "moodline")
-    else:
-        os.makedirs(target, exist_ok=True)
-        archive = shutil.make_archive(os.path.join(target, "moodline"), "zip", os.path.dirname(package_dir), "moodline")
-    sc.addPyFile(archive)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = shared_dir(spark, "pylib") + "/moodline.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     sc._moodline_shipped = True
