@@ -35,6 +35,7 @@ def reference_class(text: str) -> int | None:
     return max(0, min(4, 2 + total))
 
 
+# Random made-up texts built from lexicon words, negators, symbols and odd characters.
 WORDS = ["good", "bad", "weak", "terrible", "excellent", "not", "NOT", "Good", "kvx", "$KVX", "3.5%", "Dr.", "é", "😀", "x1"]
 SEPARATORS = [" ", "  ", ". ", "! ", "?", "\n", "\t", ", ", "...", ""]
 texts = st.lists(

@@ -15,6 +15,9 @@ MSG_SCHEMA = "key string, value string, topic string, partition int, offset bigi
 PAYLOAD_SCHEMA = "symbol string, seq bigint, fetched_at timestamp, feed string, interval_min int, body string"
 
 
+# Quote messages and API responses below are made up for the tests, including the broken ones.
+
+
 def _messages(spark, values, key="TSLA"):
     t0 = dt.datetime(2018, 10, 22, 14, 0, tzinfo=UTC)
     rows = [(key, v, "quotes", 0, i, t0 + dt.timedelta(minutes=i)) for i, v in enumerate(values)]

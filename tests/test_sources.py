@@ -11,6 +11,9 @@ from conftest import POSTS_TYPES, write_parquet_file
 from moodline.sources import tables as src
 
 
+# Landed files in these tests are made up, some with deliberately wrong columns.
+
+
 def test_scan_refuses_a_changed_column_type(spark):
     folder = tempfile.mkdtemp(prefix="landed-")
     types = dict(POSTS_TYPES, post_id="string")

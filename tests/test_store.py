@@ -13,6 +13,7 @@ RESULTS = "symbol string, bucket_start timestamp, close double, avg_sentiment do
 
 
 def _rows(spark, items):
+    """Made-up result rows."""
     return spark.createDataFrame(
         [(s, t, c, a, n, t) for s, t, c, a, n in items], RESULTS
     )

@@ -17,6 +17,9 @@ def lexicon(spark):
     return spark.createDataFrame(TEST_LEXICON, "term string, weight int, is_negator boolean")
 
 
+# Texts in these tests are made up.
+
+
 def _one(spark, expr, value):
     return spark.createDataFrame([(value,)], "v string").select(expr(F.col("v")).alias("r")).first().r
 
