@@ -82,3 +82,19 @@ def test_plan_has_no_python_and_no_cartesian_product(inputs):
     plan = flagship.sentiment_price(*inputs, interval_min=5)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_flagship_plan_pushes_filters_prunes_columns_and_aggregates_partially(spark):
+    from conftest import scale_dir
+    from moodline.plans import jobs
+
+    df = jobs.sentiment_price_results(spark, scale_dir("sf0.01"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    formatted = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert "PushedFilters: [Or(EqualTo(lang,en),IsNull(lang))]" in formatted
+    assert "author_id" not in formatted and "topic" not in formatted
+    assert "partial_avg" in plan and "partial_max_by" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
