@@ -2,8 +2,9 @@
 
 The pipeline marks negation the classic way (the word after "not", "no",
 "never" and the like becomes its own ``not<word>`` token), tokenizes like the
-lexicon scorer does (runs of ``[a-z0-9]``), hashes the words into a sparse
-vector, weighs it by IDF and fits a multinomial logistic regression. Training and scoring are MLlib stages, so
+lexicon scorer does (runs of ``[a-z0-9]``), hashes word presence (binary, as
+suits short texts) into a sparse vector and fits an L2-regularized
+multinomial logistic regression. Training and scoring are MLlib stages, so
 they run inside Spark tasks; the fitted model is saved to a folder and
 loaded once per job, and MLlib ships its coefficients to the executors.
 """
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,18 +28,17 @@ NEGATION_WORDS = ("not", "no", "never", "hardly", "nothing", "none", "cannot", "
 NEGATED_WORD = r"(?<![a-z0-9])(" + "|".join(NEGATION_WORDS) + r")[^a-z0-9]+([a-z0-9]+)"
 
 
-def build_pipeline(max_iter: int = 50, reg: float = 0.003) -> Pipeline:
+def build_pipeline(max_iter: int = 50, reg: float = 0.1) -> Pipeline:
     marked = SQLTransformer(
         statement=f"SELECT *, regexp_replace(lower(text), '{NEGATED_WORD}', '$1 not$2') AS marked_text FROM __THIS__"
     )
     words = RegexTokenizer(inputCol="marked_text", outputCol="words", pattern=tx.TOKEN_PATTERN, gaps=False, toLowercase=True)
-    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << FEATURE_BITS)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    presence = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << FEATURE_BITS, binary=True)
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", predictionCol="prediction", family="multinomial",
         maxIter=max_iter, regParam=reg, elasticNetParam=0.0,
     )
-    return Pipeline(stages=[marked, words, tf, idf, lr])
+    return Pipeline(stages=[marked, words, presence, lr])
 
 
 @dataclass

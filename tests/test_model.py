@@ -29,6 +29,14 @@ def test_held_out_accuracy_beats_majority(trained):
     assert t.test_accuracy >= t.majority_share + 0.10
 
 
+def test_held_out_accuracy_with_few_labels(spark):
+    folder = scale_dir("sf0.01")
+    path = os.path.join(tempfile.mkdtemp(prefix="model-"), "model")
+    t = model.train(src.scan_posts(spark, folder), src.scan_sentiment_labels(spark, folder), CUTOFF, path)
+    assert t.test_accuracy >= 0.40
+    assert t.test_accuracy >= t.majority_share + 0.10
+
+
 def test_saved_model_gives_the_same_classes(spark, trained):
     folder, t = trained
     posts = src.scan_posts(spark, folder)
