@@ -366,7 +366,7 @@ def late_post_refresh(spark: SparkSession, data_dir: str, cutoff: str = LATE_CUT
     )
     quotes = flagship.on_grid_quotes(src.scan_quote_messages(spark, data_dir), 60)
     corrected = flagship.sentiment_vs_price(refreshed.drop("n_late"), quotes)
-    store.upsert(spark, results_path or shared_dir(spark, "results"), corrected)
+    store.upsert(spark, _seeded_store(spark, data_dir, results_path), corrected)
     return refreshed
 
 
