@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 from moodline.functions import text as tx
 from moodline.functions import times
 from moodline.operators.joins import broadcast_if_small
-from moodline.operators.posts import first_known, keyword_tokens, last_keyword_column
+from moodline.operators.posts import first_known, keyword_tokens, last_keyword_column, symbol_token_set
 from moodline.operators.sentiment import scored_rows
 
 
-def scored_posts_once(posts: DataFrame, lexicon: DataFrame, lang: str | None = "en", extra: dict | None = None) -> DataFrame:
+def scored_posts_once(
+    posts: DataFrame, lexicon: DataFrame, lang: str | None = "en", extra: dict | None = None, keep_tokens: list[str] | None = None
+) -> DataFrame:
     """One row per scorable post: created_at, lang, is_retweet, class, distinct tokens (``toks``) and ``extra``.
 
     Each delivery is scored in the row; deliveries are then folded per post
     (first non-null tags, earliest scorable text) on these narrow rows.
     Deliveries tagged with another language are dropped before the shuffle:
-    copies of a post never disagree on a tag they both carry.
+    copies of a post never disagree on a tag they both carry. With
+    ``keep_tokens``, only tokens in that set are kept (a hash-set lookup in
+    the row), so the fold moves the few symbol tokens instead of every word.
     """
     extra = extra or {}
     rows = posts
@@ -43,7 +47,7 @@ def scored_posts_once(posts: DataFrame, lexicon: DataFrame, lang: str | None = "
         "class",
         F.struct(
             F.col("class").alias("class"),
-            F.when(F.col("class").isNotNull(), F.array_distinct(tx.tokens(F.col("text")))).alias("toks"),
+            F.when(F.col("class").isNotNull(), _kept_tokens(F.col("text"), keep_tokens)).alias("toks"),
             *[F.when(F.col("class").isNotNull(), c).alias(name) for name, c in extra.items()],
         ).alias("text_part"),
     )
@@ -60,13 +64,20 @@ def scored_posts_once(posts: DataFrame, lexicon: DataFrame, lang: str | None = "
     return kept.select("post_id", "created_at", "lang", "is_retweet", "s.*")
 
 
+def _kept_tokens(text, keep_tokens: list[str] | None):
+    distinct = F.array_distinct(tx.tokens(text))
+    if keep_tokens is None:
+        return distinct
+    return F.filter(distinct, lambda t: t.isin(keep_tokens))
+
+
 def post_facts(posts: DataFrame, lexicon: DataFrame, watchlist: DataFrame, lang: str = "en", originals_only: bool = False) -> DataFrame:
     """One row per counted ``(post_id, symbol)``: English, scorable, mentioning the symbol as a token.
 
     Columns: post_id, symbol, created_at, is_retweet, class. The watchlist is
     joined to the exploded tokens after a size check decides on a broadcast.
     """
-    once = scored_posts_once(posts, lexicon, lang)
+    once = scored_posts_once(posts, lexicon, lang, keep_tokens=symbol_token_set(watchlist))
     if originals_only:
         once = once.where(~F.coalesce(F.col("is_retweet"), F.lit(False)))
     exploded = once.select("post_id", "created_at", "is_retweet", "class", F.explode("toks").alias("token"))
@@ -167,7 +178,7 @@ def keyword_sentiment(posts: DataFrame, lexicon: DataFrame, watchlist: DataFrame
         once = scored_posts_once(posts, lexicon, lang, extra={"text": F.col("text")})
         once = once.join(last_keyword_by_automaton(once, watchlist), "post_id")
     else:
-        once = scored_posts_once(posts, lexicon, lang, extra={"keyword": keyword})
+        once = scored_posts_once(posts, lexicon, lang, extra={"keyword": keyword}, keep_tokens=symbol_token_set(watchlist))
     originals = once.where(~F.coalesce(F.col("is_retweet"), F.lit(False)))
     exploded = originals.select("post_id", "keyword", "class", F.explode("toks").alias("token"))
     tracked = exploded.join(broadcast_if_small(keyword_tokens(watchlist).select("token").distinct()), "token", "left_semi")

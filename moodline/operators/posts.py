@@ -91,6 +91,17 @@ def keyword_tokens(watchlist: DataFrame) -> DataFrame:
     )
 
 
+# Watchlists up to this many symbol tokens are also inlined as a hash set, so rows can
+# drop tokens that cannot name a symbol before anything is shuffled.
+INLINE_SYMBOL_LIMIT = 50_000
+
+
+def symbol_token_set(watchlist: DataFrame, limit: int = INLINE_SYMBOL_LIMIT) -> list[str] | None:
+    """Distinct symbol tokens of the watchlist, or None when there are more than ``limit``."""
+    rows = keyword_tokens(watchlist).select("token").distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else sorted(r.token for r in rows)
+
+
 def with_tokens(posts: DataFrame, column: str = "text", name: str = "tokens") -> DataFrame:
     return posts.withColumn(name, tx.tokens(F.col(column)))
 
