@@ -109,14 +109,17 @@ def with_tokens(posts: DataFrame, column: str = "text", name: str = "tokens") ->
 def tag_symbols(posts: DataFrame, watchlist: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Rows ``(post_id, symbol, *keep)`` for each watchlist symbol among a row's tokens.
 
-    Tokens of each row are exploded once (distinct per row) and equi-joined
-    with the watchlist, which is broadcast after a size check, so the posts are
-    never shuffled for the tagging itself. Repeated rows are not collapsed here.
+    Tokens of each row are exploded once (distinct per row; cut to symbol
+    tokens first when the watchlist is inline-sized) and equi-joined with the
+    watchlist, which is broadcast after a size check, so the posts are never
+    shuffled for the tagging itself. Repeated rows are not collapsed here.
     """
     keep = keep or []
-    exploded = posts.select(
-        "post_id", *keep, F.explode(F.array_distinct(tx.tokens(F.col("text")))).alias("token")
-    )
+    toks = F.array_distinct(tx.tokens(F.col("text")))
+    symbol_tokens = symbol_token_set(watchlist)
+    if symbol_tokens is not None:
+        toks = F.filter(toks, lambda t: t.isin(symbol_tokens))
+    exploded = posts.select("post_id", *keep, F.explode(toks).alias("token"))
     return exploded.join(broadcast_if_small(keyword_tokens(watchlist)), "token").drop("token")
 
 
