@@ -26,16 +26,17 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster, set here only when unset."""
+    """The shared checkpoint folder of the cluster; a local one is made only when none is set."""
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
+        current = sc.getCheckpointDir()
         if current:
             return current
+        # No shared folder configured (a laptop or a test run): use a fresh local one.
         root = tempfile.mkdtemp(prefix="moodline-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
