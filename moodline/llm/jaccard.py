@@ -4,8 +4,8 @@ All n-grams stand in one global order, frequent ones last. Two linked sets
 share an n-gram among the first of both, which names the candidates. The order
 is cut into fragments: the overlap of a candidate pair is counted in each
 fragment separately and summed for the pair. Groups of candidates are compared
-with one member at a time, and only members that are not yet linked to each
-other go on, so that a large group of copies needs no comparison of all pairs.
+with a few members at a time, and only pairs that no links connect yet go on, so
+that a large group of copies needs no comparison of all pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm import hashed
@@ -26,6 +26,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 FREQUENT = 1 << 15
 FRAGMENT_BITS = 3
+AHEAD_STEPS = 1000
+# Members of a group that all others are compared with in one turn, and turns before the pairs that are left.
+LEADS = 6
 TURNS = 3
 
 
@@ -73,7 +76,7 @@ def _ordered_sets(texts: pa.Array, n: int, frequent: np.ndarray) -> tuple[np.nda
         known = np.argsort(frequent)
         at = np.minimum(np.searchsorted(frequent[known], hashes), len(frequent) - 1)
         common = frequent[known][at] == hashes
-        places = np.where(common, np.uint64(1 << 63) + known[at].astype(np.uint64), places)
+        places = np.where(common, np.uint64(1 << 63) + (known[at].astype(np.uint64) << np.uint64(8)), places)
         order = np.lexsort((places, text))
         places, text = places[order], text[order]
     return places, text
@@ -104,9 +107,11 @@ def _first_shingles(documents: DataFrame, n: int, percent: int, frequent: np.nda
             yield pa.record_batch(row)
             leads = sizes - -(-percent * sizes // 100) + 1
             sent = (np.arange(len(places)) - first[text] < leads[text]) & (copy_of == np.arange(len(docs)))[text]
-            places, text = places[sent], text[sent]
+            # The last byte has the share of the set that stands before the shingle.
+            ahead = (np.arange(len(places)) - first[text])[sent] * AHEAD_STEPS // sizes[text[sent]]
+            places, text = places[sent] >> np.uint64(8), text[sent]
             mixed = places * np.uint64(0x9E3779B97F4A7C15)  # frequent shingles are neighbours in the order
-            yield hashed.deal(hashed.bucket_of(mixed, buckets), docs[text], places)
+            yield hashed.deal(hashed.bucket_of(mixed, buckets), docs[text], places << np.uint64(8) | np.minimum(ahead, 255).astype(np.uint64))
 
     return documents.select("doc_id", "text").mapInArrow(run, hashed.SCHEMA)
 
@@ -114,14 +119,13 @@ def _first_shingles(documents: DataFrame, n: int, percent: int, frequent: np.nda
 def _members(table: pa.Table) -> pa.Table:
     """Groups of documents that share a first shingle; equal groups get the same number, whatever their shingle."""
     docs, places = hashed.dealt(table, "<u8")
-    order, runs, several = hashed.equal_runs(places, docs)
-    docs = docs[order]
+    order, runs, several = hashed.equal_runs(places >> np.uint64(8), docs)
+    docs, ahead = docs[order], (places[order] & np.uint64(255)).astype(np.int64)
     mixed = (docs.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
     groups = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), runs[:-1]) if len(docs) else mixed
     inside = np.repeat(several, np.diff(runs))
-    pairs = np.unique(np.stack([np.repeat(groups, np.diff(runs))[inside].view(np.int64), docs[inside]]), axis=1)
-    return pa.table({"grp": pairs[0], "doc": pairs[1]})
+    return pa.table({"grp": np.repeat(groups, np.diff(runs))[inside].view(np.int64), "doc": docs[inside], "ahead": ahead[inside]})
 
 
 def _sizes(first: DataFrame) -> DataFrame:
@@ -171,38 +175,50 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
     buckets = hashed.bucket_count(documents)
     first = materialize(_first_shingles(documents, n, percent, frequent, buckets), "first-shingles")
     sizes = materialize(_sizes(first), "set-sizes")
-    groups = first.where("bucket >= 0").groupBy("bucket").applyInArrow(_members, "grp long, doc long").distinct()
+    groups = first.where("bucket >= 0").groupBy("bucket").applyInArrow(_members, "grp long, doc long, ahead long")
+    groups = groups.groupBy("grp", "doc").agg(F.min("ahead").alias("ahead"))
     size = sizes.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"))
-    groups = materialize(groups.join(size, "doc"), "candidate-groups")
+    # What a set can share with another at most, when their first common shingle is the one of the group.
+    rest = (F.col("size") * (1 - F.col("ahead") / AHEAD_STEPS)).alias("rest")
+    groups = materialize(groups.join(size, "doc").select("grp", "doc", "size", rest), "candidate-groups")
     texts = documents.join(groups.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     fragments = materialize(_fragments(texts, n, frequent), "fragments")
 
     spark = documents.sparkSession
     links = tried = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
-    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+
+    def worth(x: Column, y: Column) -> Column:
+        """Not in one component yet, and the sets could overlap enough."""
+        most = F.least(x["rest"], y["rest"], x["size"], y["size"])
+        return (x["component"] != y["component"]) & ((100 + percent) * most >= percent * (x["size"] + y["size"]) - 0.001)
+
+    member = ("doc", "size", "rest", "component")
     for turn in range(TURNS + 1):
         # Groups that still have members of several components.
         placed = groups.join(components.withColumnRenamed("node", "doc"), "doc", "left")
         placed = placed.withColumn("component", F.coalesce("component", "doc"))
         open_groups = placed.groupBy("grp").agg(
-            F.min(F.struct(F.xxhash64("doc", F.lit(turn)), "doc", "size", "component")).alias("lead"),
+            F.array(*[F.min(F.struct(F.xxhash64("doc", F.lit(k)), *member)) for k in range(turn * LEADS, (turn + 1) * LEADS)]).alias("leads"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
         )
-        open_groups = open_groups.where("low < high").select("grp", "lead")
-        left = placed.join(open_groups, "grp").select("grp", F.struct("doc", "size", "component").alias("x"), "lead")
+        open_groups = open_groups.where("low < high").select("grp", "leads", "low")
+        left = placed.join(open_groups, "grp").select("grp", F.struct(*member).alias("x"), "leads", "low")
         if turn < TURNS:
-            pairs = left.select("x", F.col("lead").alias("y"))
+            pairs = left.select("x", F.explode(F.filter("leads", lambda y: worth(F.col("x"), y))).alias("y"))
         else:
-            pairs = left.select("grp", "x").join(left.select("grp", F.col("x").alias("y")), "grp").where("x.doc < y.doc")
-        pairs = pairs.where("x.component != y.component").select(
+            # Of two components one is not the lowest of the group, so most members stay off one side.
+            others = left.where("x.component != low").select("grp", F.col("x").alias("y"))
+            pairs = left.select("grp", "x").join(others, "grp")
+            pairs = pairs.where((F.col("x.component") < F.col("y.component")) & worth(F.col("x"), F.col("y")))
+        pairs = pairs.select(
             F.least("x.doc", "y.doc").alias("a"),
             F.greatest("x.doc", "y.doc").alias("b"),
             F.when(F.col("x.doc") < F.col("y.doc"), F.col("x.size")).otherwise(F.col("y.size")).alias("size_a"),
             F.when(F.col("x.doc") < F.col("y.doc"), F.col("y.size")).otherwise(F.col("x.size")).alias("size_b"),
         )
-        pairs = materialize(pairs.where(near).distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+        pairs = materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
         found = materialize(_linked(pairs, fragments, percent), "linked")
         tried, links = tried.union(pairs.select("a", "b")), links.union(found)
         if not found.isEmpty():
