@@ -23,10 +23,15 @@ def strip_blanks(text: Column) -> Column:
     return F.regexp_replace(text, EDGE_BLANKS, "")
 
 
+def finite(number: Column) -> Column:
+    """The number, or null where it is NaN or infinite, as 1e400 is."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def to_number(text: Column) -> Column:
     """A finite double from numeric text, or null (NaN, Infinity and junk give null)."""
     cleaned = strip_blanks(text)
-    return F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double"))
+    return finite(F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double")))
 
 
 def fields(value: Column) -> Column:
@@ -56,8 +61,10 @@ def parse_market_time(text: Column) -> Column:
 
 
 def number_text(x: Column) -> Column:
-    """Shortest decimal text of a double: 260.95 stays, 260.0 becomes 260."""
-    return F.regexp_replace(x.cast("string"), r"\.0$", "")
+    """Shortest decimal text of a double, without exponent: 260.95 stays, 260.0 becomes 260, 1.5E7 becomes 15000000."""
+    shortest = x.cast("string")
+    plain = F.regexp_replace(shortest.try_cast("decimal(38,18)").cast("string"), r"\.?0+\z", "")
+    return F.when(shortest.contains("E"), F.coalesce(plain, shortest)).otherwise(F.regexp_replace(shortest, r"\.0\z", ""))
 
 
 def encode(price: Column, market_time: Column) -> Column:

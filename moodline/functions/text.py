@@ -22,7 +22,7 @@ TRAILING_BLANKS = r"[ \t\r\n]+\z"
 # Tokens are maximal runs of ASCII letters and digits in lower-cased text.
 TOKEN_PATTERN = r"[a-z0-9]+"
 # Text made only of these characters (or nothing) cannot be scored.
-BLANK_PATTERN = r"^[ \t\r\n]*$"
+BLANK_PATTERN = r"\A[ \t\r\n]*\z"
 
 # Sentiment classes run from 0 (most negative) through 2 (neutral) to 4.
 NEUTRAL_CLASS = 2
@@ -67,31 +67,22 @@ def clamp_class(total: Column) -> Column:
 class Lexicon:
     """A sentiment word list: term weights and negators.
 
-    Word lists are small and of fixed size, so they travel inside the plan as
-    literals and each row is scored without a join: the terms of each weight
-    form one ``isin`` set, which the optimizer turns into a hash-set lookup.
-    :meth:`from_table` refuses lists above ``max_terms``; larger lists are
-    scored with the join form in
-    :func:`moodline.operators.sentiment.score_token_table`.
+    A word list grows with the language and not with the posts, so it travels
+    inside the plan and each row is scored without a join: the terms of each
+    weight form one ``isin`` set, which the optimizer turns into a hash-set
+    lookup.
     """
 
     weights: tuple[tuple[str, int], ...]
     negators: tuple[str, ...]
 
-    # Largest word list that is inlined into the plan as a literal map.
-    MAX_INLINE_TERMS = 20_000
-
     @classmethod
-    def from_table(cls, lexicon: DataFrame, max_terms: int | None = None) -> "Lexicon":
-        limit = cls.MAX_INLINE_TERMS if max_terms is None else max_terms
+    def from_table(cls, lexicon: DataFrame) -> "Lexicon":
         rows = (
             lexicon.where(F.col("term").isNotNull())
             .select(F.lower("term").alias("term"), "weight", "is_negator")
-            .limit(limit + 1)
             .collect()
         )
-        if len(rows) > limit:
-            raise LexiconTooLarge(f"word list has more than {limit} terms")
         weights = tuple(sorted((r.term, int(r.weight)) for r in rows if r.weight))
         negators = tuple(sorted(r.term for r in rows if r.is_negator))
         return cls(weights, negators)
@@ -141,10 +132,6 @@ class Lexicon:
         )
 
 
-class LexiconTooLarge(ValueError):
-    """The word list is too long to inline into the plan."""
-
-
 def label(class_col: Column) -> Column:
     """NEGATIVE for classes 0-1, NEUTRAL for 2, POSITIVE for 3-4, null otherwise."""
     return (

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from moodline.functions import text as tx
 from moodline.functions import times
-from moodline.operators.joins import broadcast_if_small
 from moodline.operators.posts import first_known, keyword_tokens, last_keyword_column, symbol_token_set
 from moodline.operators.sentiment import scored_rows
 
@@ -81,7 +80,7 @@ def post_facts(posts: DataFrame, lexicon: DataFrame, watchlist: DataFrame, lang:
     if originals_only:
         once = once.where(~F.coalesce(F.col("is_retweet"), F.lit(False)))
     exploded = once.select("post_id", "created_at", "is_retweet", "class", F.explode("toks").alias("token"))
-    return exploded.join(broadcast_if_small(keyword_tokens(watchlist)), "token").select(
+    return exploded.join(keyword_tokens(watchlist), "token").select(
         "post_id", "symbol", "created_at", "is_retweet", "class"
     )
 
@@ -172,15 +171,9 @@ def keyword_sentiment(posts: DataFrame, lexicon: DataFrame, watchlist: DataFrame
     the greatest symbol found anywhere in its text as a substring.
     """
     keyword = last_keyword_column(watchlist)
-    if keyword is None:
-        from moodline.operators.keywords import last_keyword_by_automaton
-
-        once = scored_posts_once(posts, lexicon, lang, extra={"text": F.col("text")})
-        once = once.join(last_keyword_by_automaton(once, watchlist), "post_id")
-    else:
-        once = scored_posts_once(posts, lexicon, lang, extra={"keyword": keyword}, keep_tokens=symbol_token_set(watchlist))
+    once = scored_posts_once(posts, lexicon, lang, extra={"keyword": keyword}, keep_tokens=symbol_token_set(watchlist))
     originals = once.where(~F.coalesce(F.col("is_retweet"), F.lit(False)))
     exploded = originals.select("post_id", "keyword", "class", F.explode("toks").alias("token"))
-    tracked = exploded.join(broadcast_if_small(keyword_tokens(watchlist).select("token").distinct()), "token", "left_semi")
+    tracked = exploded.join(keyword_tokens(watchlist).select("token").distinct(), "token", "left_semi")
     per_post = tracked.groupBy("post_id").agg(F.any_value("keyword").alias("keyword"), F.any_value("class").alias("class"))
     return per_post.groupBy("keyword").agg(F.avg("class").alias("avg_sentiment"), F.count(F.lit(1)).alias("n_posts"))

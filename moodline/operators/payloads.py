@@ -50,7 +50,7 @@ def keyed_close(bar: Column) -> Column:
 def array_close(bar: Column) -> Column:
     """Feed B close: a JSON number, else null."""
     value = F.try_variant_get(bar, "$.close", "variant")
-    return F.when(F.schema_of_variant(value).rlike(NUMERIC_VARIANT), _variant_as(value, "double"))
+    return F.when(F.schema_of_variant(value).rlike(NUMERIC_VARIANT), qf.finite(_variant_as(value, "double")))
 
 
 def array_bar_time(bar: Column) -> Column:

@@ -17,12 +17,13 @@ shuffle, even when one post is delivered a great many times.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions import text as tx
 from moodline.functions import times
-from moodline.operators.joins import broadcast_if_small
 
 POST_COLUMNS = ["post_id", "created_at", "received_at", "author_id", "lang", "is_retweet", "text"]
 
@@ -91,15 +92,12 @@ def keyword_tokens(watchlist: DataFrame) -> DataFrame:
     )
 
 
-# Watchlists up to this many symbol tokens are also inlined as a hash set, so rows can
-# drop tokens that cannot name a symbol before anything is shuffled.
-INLINE_SYMBOL_LIMIT = 50_000
-
+def symbol_token_set(watchlist: DataFrame) -> list[str]:
+    """Distinct symbol tokens of the watchlist, so that rows drop all other tokens before anything is shuffled.
 
-def symbol_token_set(watchlist: DataFrame, limit: int = INLINE_SYMBOL_LIMIT) -> list[str] | None:
-    """Distinct symbol tokens of the watchlist, or None when there are more than ``limit``."""
-    rows = keyword_tokens(watchlist).select("token").distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else sorted(r.token for r in rows)
+    A watchlist grows with the listed companies and not with the posts.
+    """
+    return sorted(r.token for r in keyword_tokens(watchlist).select("token").distinct().collect())
 
 
 def with_tokens(posts: DataFrame, column: str = "text", name: str = "tokens") -> DataFrame:
@@ -109,18 +107,15 @@ def with_tokens(posts: DataFrame, column: str = "text", name: str = "tokens") ->
 def tag_symbols(posts: DataFrame, watchlist: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Rows ``(post_id, symbol, *keep)`` for each watchlist symbol among a row's tokens.
 
-    Tokens of each row are exploded once (distinct per row; cut to symbol
-    tokens first when the watchlist is inline-sized) and equi-joined with the
-    watchlist, which is broadcast after a size check, so the posts are never
-    shuffled for the tagging itself. Repeated rows are not collapsed here.
+    Tokens of each row are cut to symbol tokens, exploded once and equi-joined
+    with the watchlist. Repeated rows are not collapsed here.
     """
     keep = keep or []
     toks = F.array_distinct(tx.tokens(F.col("text")))
     symbol_tokens = symbol_token_set(watchlist)
-    if symbol_tokens is not None:
-        toks = F.filter(toks, lambda t: t.isin(symbol_tokens))
+    toks = F.filter(toks, lambda t: t.isin(symbol_tokens))
     exploded = posts.select("post_id", *keep, F.explode(toks).alias("token"))
-    return exploded.join(broadcast_if_small(keyword_tokens(watchlist)), "token").drop("token")
+    return exploded.join(keyword_tokens(watchlist), "token").drop("token")
 
 
 def tag_symbol(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -134,42 +129,33 @@ def track_keywords(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     return tagged.groupBy("post_id").agg(F.min_by("created_at", "received_at").alias("created_at"))
 
 
-# Keyword lists up to this size are matched with one in-row expression.
-INLINE_KEYWORD_LIMIT = 512
-
-
-def last_keyword_column(watchlist: DataFrame, text_col: str = "text"):
+def last_keyword_column(watchlist: DataFrame, text_col: str = "text") -> Column:
     """Column: the greatest (last in code-point order) symbol found as a substring of the text.
 
-    The symbol list is small and bounded by :data:`INLINE_KEYWORD_LIMIT`, so it
-    is inlined as a literal array and matched with ``filter``/``contains`` in
-    the row. Null text or no match gives ``'None'``.
+    The text is cut into substrings of every length that a symbol has, and those
+    are looked up in the set of symbols, so the work per text does not grow with
+    their number. Null text or no match gives ``'None'``.
     """
-    symbols = [
-        r.symbol
-        for r in watchlist.where(F.col("symbol").isNotNull())
-        .select("symbol")
-        .distinct()
-        .limit(INLINE_KEYWORD_LIMIT + 1)
-        .collect()
-    ]
-    if len(symbols) > INLINE_KEYWORD_LIMIT:
-        return None
-    lowered = F.lower(F.col(text_col))
-    matched = F.filter(
-        F.array(*[F.lit(s) for s in sorted(symbols)]) if symbols else F.array().cast("array<string>"),
-        lambda k: F.contains(lowered, F.lower(k)),
-    )
-    return F.coalesce(F.array_max(matched), F.lit("None"))
+    listed = watchlist.where("symbol is not null").groupBy(F.lower("symbol").alias("found")).agg(F.max("symbol").alias("symbol"))
+    symbols = {r.found: r.symbol for r in listed.collect()}
+    found = F.array().cast("array<string>")
+    if "" in symbols:
+        found = F.array(F.lit(""))
+    for size in sorted({len(s) for s in symbols if s}):
+        same = [s for s in symbols if len(s) == size]
+        starts = lambda t: F.when(F.length(t) >= size, F.sequence(F.lit(1), F.length(t) - size + 1))
+        cuts = F.transform(starts(F.lower(text_col)), lambda i: F.substring(F.lower(text_col), i, F.lit(size)))
+        found = F.concat(found, F.coalesce(F.filter(cuts, lambda c: c.isin(same)), F.array().cast("array<string>")))
+    if not symbols:
+        return F.lit("None")
+    names = F.from_json(F.lit(json.dumps(symbols)), "map<string,string>")
+    last = F.array_max(F.transform(F.array_distinct(found), lambda s: F.element_at(names, s)))
+    return F.when(F.col(text_col).isNull(), "None").otherwise(F.coalesce(last, F.lit("None")))
 
 
 def tag_last_keyword(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each post keyed by the last listed symbol that occurs anywhere in its text, else ``'None'``."""
     keyword = last_keyword_column(watchlist)
-    if keyword is None:
-        from moodline.operators.keywords import last_keyword_by_automaton
-
-        return last_keyword_by_automaton(once_per_post(posts, "text"), watchlist).select("post_id", "keyword")
     tagged = posts.select("post_id", text_rank().alias("text_rank"), keyword.alias("keyword"))
     return once_per_post(tagged, "keyword")
 

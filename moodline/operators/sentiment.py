@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions import text as tx
-from moodline.operators.joins import broadcast_if_small
 from moodline.operators.posts import once_per_post
 
 
@@ -30,47 +29,15 @@ def tokenize_posts(posts: DataFrame) -> DataFrame:
     return texts.select("post_id", F.posexplode(tx.tokens(F.col("text"))).alias("pos", "token"))
 
 
-def add_sentence_class(df: DataFrame, sentence: str, lexicon: DataFrame, keys: list[str], out: str = "class") -> DataFrame:
-    """Add the class of column ``sentence`` to ``df`` (rows unique on ``keys``).
-
-    Word lists of normal size are inlined into the expression; a word list
-    too long to inline is joined to the exploded tokens instead.
-    """
-    try:
-        lex = tx.Lexicon.from_table(lexicon)
-    except tx.LexiconTooLarge:
-        return score_token_table(df, sentence, lexicon, keys, out)
-    return lex.add_class(df, sentence, out)
-
-
-def score_token_table(df: DataFrame, sentence: str, lexicon: DataFrame, keys: list[str], out: str = "class") -> DataFrame:
-    """Join form of scoring for long word lists: explode tokens, join weights, sum per row."""
-    terms = lexicon.select(F.lower("term").alias("token"), "weight", "is_negator")
-    weights = broadcast_if_small(terms.where(F.col("weight") != 0).select("token", "weight"))
-    negators = broadcast_if_small(terms.where("is_negator").select(F.col("token").alias("prev"), F.lit(True).alias("neg")).distinct())
-    toks = df.select(*keys, F.col(sentence).alias("_s")).where(F.col("_s").isNotNull()).withColumn("_t", tx.tokens(F.col("_s")))
-    exploded = toks.select(
-        *keys,
-        F.posexplode("_t").alias("pos", "token"),
-        "_t",
-    ).withColumn("prev", F.when(F.col("pos") > 0, F.try_element_at("_t", F.col("pos"))))
-    signed = (
-        exploded.join(weights, "token")
-        .join(negators, "prev", "left")
-        .select(*keys, F.when(F.col("neg"), -F.col("weight")).otherwise(F.col("weight")).alias("w"))
-    )
-    sums = signed.groupBy(*keys).agg(F.sum("w").alias("_sum"))
-    return (
-        df.join(sums, keys, "left")
-        .withColumn(out, F.when(F.col(sentence).isNotNull(), tx.clamp_class(F.coalesce(F.col("_sum"), F.lit(0))).cast("int")))
-        .drop("_sum")
-    )
+def add_sentence_class(df: DataFrame, sentence: str, lexicon: DataFrame, out: str = "class") -> DataFrame:
+    """Add the class of column ``sentence`` to ``df``."""
+    return tx.Lexicon.from_table(lexicon).add_class(df, sentence, out)
 
 
 def score_sentences(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Class of every sentence of every post; a negator never reaches into the next sentence."""
     sentences = split_sentences(posts).select("post_id", "pos", "sentence")
-    return add_sentence_class(sentences, "sentence", lexicon, ["post_id", "pos"])
+    return add_sentence_class(sentences, "sentence", lexicon)
 
 
 def with_main_sentence(posts: DataFrame) -> DataFrame:
@@ -89,13 +56,7 @@ def scored_rows(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     Rows are not collapsed: this is the per-delivery form that streaming jobs
     and batch aggregations share.
     """
-    withmain = with_main_sentence(posts)
-    try:
-        lex = tx.Lexicon.from_table(lexicon)
-    except tx.LexiconTooLarge:
-        keyed = withmain.withColumn("_row", F.monotonically_increasing_id())
-        return score_token_table(keyed, "main_sentence", lexicon, ["_row"]).drop("_row")
-    return lex.add_class(withmain, "main_sentence")
+    return add_sentence_class(with_main_sentence(posts), "main_sentence", lexicon)
 
 
 def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:

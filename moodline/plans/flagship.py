@@ -23,7 +23,9 @@ from moodline.operators import aggregates, messages, payloads, posts, sentiment
 RESULT_COLUMNS = ["symbol", "bucket_start", "close", "avg_sentiment", "n_posts", "last_post_at"]
 
 
-def restrict_watchlist(watchlist: DataFrame, symbols: list[str] | None) -> DataFrame:
+def restrict_watchlist(watchlist: DataFrame, symbols: str | list[str] | None) -> DataFrame:
+    """The whole watchlist, or the one symbol or the symbols named."""
+    symbols = [symbols] if isinstance(symbols, str) else symbols
     return watchlist if symbols is None else watchlist.where(F.col("symbol").isin(list(symbols)))
 
 

@@ -1,8 +1,8 @@
 """The result store: results keyed by ``(symbol, bucket_start)``, partitioned by date.
 
 Parquet folders cannot merge rows in place, so an upsert reads only the date
-partitions that the new rows touch (the touched dates are a broadcast
-semi-join, which prunes partitions at scan time), replaces the rows whose key
+partitions that the new rows touch (the scan is cut to the folders between the
+first and last touched date), replaces the rows whose key
 is among the new rows, keeps the others, cuts the lineage with a reliable
 ``checkpoint()`` and overwrites just those date partitions
 (``partitionOverwriteMode=dynamic``). Running the same upsert twice gives the
@@ -32,7 +32,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))
+    return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
 
 
 def _exists_any(spark: SparkSession, path: str) -> bool:
@@ -60,11 +60,11 @@ def _partitioned(stored: DataFrame) -> DataFrame:
 
 
 def create_store(spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
-    """Create the store at ``path`` unless it exists, optionally seeded with stored rows."""
+    """Create the store at ``path`` unless it holds anything, optionally seeded with stored rows; nothing is overwritten."""
     if _exists(spark, path):
         return
     rows = initial if initial is not None else spark.createDataFrame([], schemas.STORED_SERIES)
-    _partitioned(rows).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    _partitioned(rows).write.mode("append").partitionBy(PARTITION).parquet(path)
 
 
 STORE_SCHEMA = T.StructType([*schemas.STORED_SERIES.fields, T.StructField(PARTITION, T.DateType())])
@@ -87,6 +87,13 @@ def upsert(spark: SparkSession, path: str, results: DataFrame, display_zone: str
     merge_by_key(spark, path, new, KEY, PARTITION, STORE_SCHEMA)
 
 
+def on_dates_of(table: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
+    """Rows of a date-partitioned ``table`` on the dates of ``rows``; only folders between the first and last date are read."""
+    low, high = rows.agg(F.min(partition), F.max(partition)).head()
+    between = table.where(F.col(partition).between(F.lit(low), F.lit(high)))
+    return between.join(rows.select(partition).distinct(), partition, "left_semi")
+
+
 def merge_by_key(spark: SparkSession, path: str, new: DataFrame, key: list[str], partition: str, schema: T.StructType) -> None:
     """Replace rows of the date-partitioned table at ``path`` whose ``key`` is among ``new``; keep the rest.
 
@@ -95,13 +102,12 @@ def merge_by_key(spark: SparkSession, path: str, new: DataFrame, key: list[str],
     never reads the files it replaces.
     """
     checkpoint_root(spark)
-    touched = F.broadcast(new.select(partition).distinct())
-    old = spark.read.schema(schema).parquet(path).join(touched, partition, "left_semi")
+    old = on_dates_of(spark.read.schema(schema).parquet(path), new, partition)
     kept = old.join(new.select(*key), key, "left_anti")
     columns = [f.name for f in schema.fields]
     merged = kept.select(*columns).unionByName(new.select(*columns)).checkpoint(eager=True)
     (
-        merged.repartition(partition)
+        merged.repartition(*dict.fromkeys([partition, *key]))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)

@@ -4,13 +4,12 @@ Every job works on UTC instants, so the session time zone is pinned to UTC
 before a plan is built. Jobs that write intermediate tables, checkpoints or
 result stores put them under the folder that the cluster names in
 ``spark.checkpoint.dir``; only when that setting is absent (a laptop or a test
-run) does :func:`shared_dir` fall back to a fresh local folder.
+run) does :func:`shared_dir` use a folder below ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,8 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
-        # No shared folder configured (a laptop or a test run): use a fresh local one.
-        root = tempfile.mkdtemp(prefix="moodline-")
+        # Executors share the warehouse, too.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/moodline-checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root

@@ -52,21 +52,20 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return spark.read.format(fmt).schema(schema).load(path)
 
 
+# Dealing out this much costs less than reading it on one core.
+SPREAD_BYTES = 256 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when its files give fewer splits than the cluster has slots.
 
     Parquet splits at row groups, so a small landing written as one row group
     is read by a single task and everything up to the first shuffle (text
-    scoring, JSON parsing) would run on one core. Large landings have many
-    splits and pass through unchanged.
+    scoring, JSON parsing) would run on one core. Only files of up to
+    ``SPREAD_BYTES`` together are dealt out; the rows are the same either way.
     """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave the scan as it is.
-        return df
-    return df.repartition(slots) if splits < slots else df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if size <= SPREAD_BYTES else df
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import TEST_LEXICON
+from landed_tables import TEST_LEXICON
 from moodline.operators import aggregates, posts as post_ops
 from moodline.plans import flagship
 
@@ -85,7 +85,7 @@ def test_plan_has_no_python_and_no_cartesian_product(inputs):
 
 
 def test_flagship_plan_pushes_filters_prunes_columns_and_aggregates_partially(spark):
-    from conftest import scale_dir
+    from landed_tables import scale_dir
     from moodline.plans import jobs
 
     df = jobs.sentiment_price_results(spark, scale_dir("sf0.01"))

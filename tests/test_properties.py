@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import TEST_LEXICON, scale_dir
+from landed_tables import TEST_LEXICON, scale_dir
 from moodline.operators import aggregates, sentiment
 from moodline.sources import tables as src
 

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from moodline.functions import quotes
 from moodline.operators import messages, payloads
 from moodline.operators.sequence import keep_changes
 
@@ -121,3 +122,11 @@ def test_encode_then_decode_round_trips(spark):
     encoded = messages.encode_quotes(decoded).select(F.col("symbol").alias("key"), "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"))
     again = messages.decode_quote_messages(encoded)
     assert sorted((r.quote_ts, r.close) for r in again.collect()) == sorted((r.quote_ts, r.close) for r in decoded.collect())
+
+
+def test_infinite_prices_are_unreadable_and_large_ones_have_no_exponent(spark):
+    prices = spark.createDataFrame([("1e400",), ("-1e999",), ("2.5e3",)], "p string")
+    assert [r[0] for r in prices.select(quotes.parse_price(F.col("p"))).collect()] == [None, None, 2500.0]
+    numbers = spark.createDataFrame([(12345678.5,), (1e7,), (260.95,), (260.0,), (0.0001,), (100.0,)], "x double")
+    texts = [r[0] for r in numbers.select(quotes.number_text(F.col("x"))).collect()]
+    assert texts == ["12345678.5", "10000000", "260.95", "260", "0.0001", "100"]

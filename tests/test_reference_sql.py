@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, duck_views, scale_dir, spark_rows
+from landed_tables import assert_same_rows, duck_rows, duck_views, scale_dir, spark_rows
 from moodline.plans import jobs, reference_sql
 from moodline.streaming import jobs as stream_jobs
 

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import POSTS_TYPES, write_parquet_file
+from landed_tables import POSTS_TYPES, write_parquet_file
 from moodline.sources import tables as src
 
 

@@ -41,3 +41,24 @@ def test_upsert_leaves_untouched_dates_alone(spark):
     store.upsert(spark, path, _rows(spark, [("A", d2, 5.0, 2.0, 3)]))
     assert sorted(os.listdir(os.path.join(path, "bucket_date=2026-10-12"))) == before
     assert store.read_store(spark, path).count() == 2
+
+
+def test_store_without_success_file_keeps_its_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "results")
+    days = [dt.datetime(2026, 10, d, 14, tzinfo=UTC) for d in (12, 13, 14)]
+    for day in days:
+        store.upsert(spark, path, _rows(spark, [("A", day, 1.0, 2.0, 3)]))
+        if os.path.exists(os.path.join(path, "_SUCCESS")):
+            os.remove(os.path.join(path, "_SUCCESS"))
+    assert store.read_store(spark, path).count() == 3
+
+
+def test_upsert_reads_only_folders_near_the_new_dates(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "results")
+    day = dt.datetime(2026, 10, 12, 14, tzinfo=UTC)
+    store.upsert(spark, path, _rows(spark, [("A", day, 1.0, 2.0, 3)]))
+    stored = spark.read.schema(store.STORE_SCHEMA).parquet(path)
+    touched = spark.createDataFrame([(day.date(),)], "bucket_date date")
+    plan = store.on_dates_of(stored, touched, "bucket_date")._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters") :].split("]")[0]
+    assert ">=" in filters and "<=" in filters

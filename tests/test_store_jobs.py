@@ -5,7 +5,7 @@ The write time (written_at) is not fixed, so every other column is compared.
 
 from __future__ import annotations
 
-from conftest import assert_same_rows, duck_rows, duck_views, scale_dir, spark_rows
+from landed_tables import assert_same_rows, duck_rows, duck_views, scale_dir, spark_rows
 from moodline.plans import jobs, reference_sql
 
 COLUMNS = "symbol, bucket_start, timegen, close, avg_sentiment, n_posts, last_post_at"

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import TEST_LEXICON
+from landed_tables import TEST_LEXICON
 from moodline.functions import text as tx
 from moodline.operators import sentiment
 
@@ -65,18 +65,19 @@ def test_negator_does_not_reach_into_next_sentence(spark, lexicon):
     assert got == [(0, "Not.", 2), (1, "Bad", 1)]
 
 
-def test_join_scoring_equals_inline_scoring(spark, lexicon):
+def test_unused_terms_change_no_class(spark, lexicon):
     texts = ["not bad", "excellent excellent not good", "NOT GOOD", "no words", "bad not", "not not good"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, s string")
-    inline = sentiment.add_sentence_class(df, "s", lexicon, ["id"]).orderBy("id").collect()
-    joined = sentiment.score_token_table(df, "s", lexicon, ["id"]).orderBy("id").collect()
-    assert [r["class"] for r in inline] == [r["class"] for r in joined]
+    unused = spark.range(30_000).selectExpr("concat('zz', id) term", "cast(2 as int) weight", "false is_negator")
+    longer = lexicon.select("term", "weight", "is_negator").union(unused)
+    found = [sentiment.add_sentence_class(df, "s", words).orderBy("id").collect() for words in (lexicon, longer)]
+    assert found[0] == found[1]
 
 
 def test_reject_reasons(spark):
-    df = spark.createDataFrame([(None,), ("",), (" \t\r\n",), (" ",), ("ok",)], "t string")
+    df = spark.createDataFrame([(None,), ("",), (" \t\r\n",), (" ",), ("ok",), ("\u2028",), ("\x85",)], "t string")
     reasons = [r.r for r in df.select(tx.reject_reason(F.col("t")).alias("r")).collect()]
-    assert reasons == ["null_text", "empty_text", "blank_text", None, None]
+    assert reasons == ["null_text", "empty_text", "blank_text", None, None, None, None]
 
 
 def test_score_posts_uses_earliest_scorable_delivery(spark, lexicon):
