@@ -27,9 +27,9 @@ SIMILARITY_PERCENT = 75
 FREQUENT = 1 << 15
 FRAGMENT_BITS = 3
 AHEAD_STEPS = 1000
-# Members of a group that all others are compared with in one turn, and turns before the pairs that are left.
-LEADS = 6
-TURNS = 3
+# Members of a group that all others are compared with, for each turn before the pairs that are left: the first turn
+# joins most copies with few comparisons, the next ones reach members that are less alike.
+LEADS = (1, 6, 6)
 
 
 def _sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +180,12 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
     size = sizes.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"))
     # What a set can share with another at most, when their first common shingle is the one of the group.
     rest = (F.col("size") * (1 - F.col("ahead") / AHEAD_STEPS)).alias("rest")
-    groups = materialize(groups.join(size, "doc").select("grp", "doc", "size", rest), "candidate-groups")
+    groups = materialize(groups.join(size, "doc").select("grp", "doc", "size", rest), "groups")
+    # The largest partner that what is left of a set allows; members that no partner in the group can suit go.
+    largest = (100 + percent) / percent * F.col("rest") - F.col("size") + 0.001
+    suits = groups.groupBy("grp").agg(F.max(largest).alias("most"), F.min("size").alias("least"))
+    groups = groups.join(suits, "grp").where((F.col("size") <= F.col("most")) & (largest >= F.col("least"))).drop("most", "least")
+    groups = materialize(groups, "candidate-groups")
     texts = documents.join(groups.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     fragments = materialize(_fragments(texts, n, frequent), "fragments")
 
@@ -194,18 +199,18 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
         return (x["component"] != y["component"]) & ((100 + percent) * most >= percent * (x["size"] + y["size"]) - 0.001)
 
     member = ("doc", "size", "rest", "component")
-    for turn in range(TURNS + 1):
+    for turn, leads in enumerate((*LEADS, 0)):
         # Groups that still have members of several components.
         placed = groups.join(components.withColumnRenamed("node", "doc"), "doc", "left")
         placed = placed.withColumn("component", F.coalesce("component", "doc"))
         open_groups = placed.groupBy("grp").agg(
-            F.array(*[F.min(F.struct(F.xxhash64("doc", F.lit(k)), *member)) for k in range(turn * LEADS, (turn + 1) * LEADS)]).alias("leads"),
+            F.array(*[F.min(F.struct(F.xxhash64("doc", F.lit(turn), F.lit(k)), *member)) for k in range(leads)]).alias("leads"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
         )
         open_groups = open_groups.where("low < high").select("grp", "leads", "low")
         left = placed.join(open_groups, "grp").select("grp", F.struct(*member).alias("x"), "leads", "low")
-        if turn < TURNS:
+        if leads:
             pairs = left.select("x", F.explode(F.filter("leads", lambda y: worth(F.col("x"), y))).alias("y"))
         else:
             # Of two components one is not the lowest of the group, so most members stay off one side.
