@@ -27,9 +27,9 @@ SIMILARITY_PERCENT = 75
 FREQUENT = 1 << 15
 FRAGMENT_BITS = 3
 AHEAD_STEPS = 1000
-# Members of a group that all others are compared with, for each turn before the pairs that are left: the first turn
-# joins most copies with few comparisons, the next ones reach members that are less alike.
-LEADS = (1, 6, 6)
+# Members of a group that all others are compared with, for each turn before the pairs that are left. With too few at
+# first, members that are less alike stay apart and are compared again and again.
+LEADS = (6, 6, 6)
 
 
 def _sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +139,10 @@ def _sizes(first: DataFrame) -> DataFrame:
 
 
 def _fragments(documents: DataFrame, n: int, frequent: np.ndarray) -> DataFrame:
-    """The sets of documents, cut at fixed places of the global order."""
+    """The sets of documents, cut at fixed places of the global order.
+
+    Inside a fragment 32 bits tell shingles apart: two sets of 500 count one too many about once in 100,000 pairs.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -147,11 +150,11 @@ def _fragments(documents: DataFrame, n: int, frequent: np.ndarray) -> DataFrame:
             part = (places >> np.uint64(64 - FRAGMENT_BITS)).astype(np.int64)
             key = text << FRAGMENT_BITS | part
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(key)) + 1, [len(key)]])[: len(key) + 1]
-            kept = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(places.view(np.int64)))
+            kept = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(places.astype(np.uint32).view(np.int32)))
             docs = np.asarray(batch["doc_id"])[text[cuts[:-1]]]
             yield pa.record_batch({"doc": pa.array(docs, pa.int64()), "part": part[cuts[:-1]], "places": kept})
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc long, part long, places array<long>")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc long, part long, places array<int>")
 
 
 def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
