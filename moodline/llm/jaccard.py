@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from moodline.llm import hashed
 from moodline.llm.components import connected_components
-from moodline.llm.tables import materialize
+from moodline.llm.tables import Scratch
 from moodline.llm.words import hash_shingles, hash_words, slices, split_words
 
 SHINGLE_WORDS = 5
@@ -174,26 +174,29 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
     union in common; a component is what links reach, named by its smallest
     ``doc_id``. Texts without words have no shingles and stay alone.
     """
+    spark = documents.sparkSession
+    tables = Scratch(spark)
     frequent = frequent_shingles(documents, n)
     buckets = hashed.bucket_count(documents)
-    first = materialize(_first_shingles(documents, n, percent, frequent, buckets), "first-shingles")
-    sizes = materialize(_sizes(first), "set-sizes")
+    first = tables.write(_first_shingles(documents, n, percent, frequent, buckets), "first-shingles")
+    sizes = tables.write(_sizes(first), "set-sizes")
     groups = first.where("bucket >= 0").groupBy("bucket").applyInArrow(_members, "grp long, doc long, ahead long")
     groups = groups.groupBy("grp", "doc").agg(F.min("ahead").alias("ahead"))
     size = sizes.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"))
     # What a set can share with another at most, when their first common shingle is the one of the group.
     rest = (F.col("size") * (1 - F.col("ahead") / AHEAD_STEPS)).alias("rest")
-    groups = materialize(groups.join(size, "doc").select("grp", "doc", "size", rest), "groups")
+    groups = tables.write(groups.join(size, "doc").select("grp", "doc", "size", rest), "groups")
+    tables.drop("first-shingles")
     # The largest partner that what is left of a set allows; members that no partner in the group can suit go.
     largest = (100 + percent) / percent * F.col("rest") - F.col("size") + 0.001
     suits = groups.groupBy("grp").agg(F.max(largest).alias("most"), F.min("size").alias("least"))
     groups = groups.join(suits, "grp").where((F.col("size") <= F.col("most")) & (largest >= F.col("least"))).drop("most", "least")
-    groups = materialize(groups, "candidate-groups")
+    groups = tables.write(groups, "candidate-groups")
+    tables.drop("groups")
     texts = documents.join(groups.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    fragments = materialize(_fragments(texts, n, frequent), "fragments")
+    fragments = tables.write(_fragments(texts, n, frequent), "fragments")
 
-    spark = documents.sparkSession
-    links = tried = spark.createDataFrame([], "a long, b long")
+    tried = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
 
     def worth(x: Column, y: Column) -> Column:
@@ -226,11 +229,14 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
             F.when(F.col("x.doc") < F.col("y.doc"), F.col("x.size")).otherwise(F.col("y.size")).alias("size_a"),
             F.when(F.col("x.doc") < F.col("y.doc"), F.col("y.size")).otherwise(F.col("x.size")).alias("size_b"),
         )
-        pairs = materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = materialize(_linked(pairs, fragments, percent), "linked")
-        tried, links = tried.union(pairs.select("a", "b")), links.union(found)
+        pairs = tables.write(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+        found = tables.write(_linked(pairs, fragments, percent), "linked")
+        tried = tried.union(pairs.select("a", "b"))
         if not found.isEmpty():
-            components = materialize(connected_components(links), "components")
+            known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            components = tables.write(connected_components(found.union(known)), "components")
+            tables.drop("components", keep_last=True)
+    tables.drop("candidate-groups", "fragments", "pairs", "linked")
     of_copy = components.select(F.col("node").alias("copy_of"), "component")
     named = sizes.join(of_copy, "copy_of", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component", "copy_of").alias("component_id"))

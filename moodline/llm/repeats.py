@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from moodline.llm import hashed
-from moodline.llm.tables import materialize
+from moodline.llm.tables import Scratch
 from moodline.llm.words import hash_shingles, hash_words, slices, split_words
 
 WINDOW_WORDS = 13
@@ -107,8 +107,10 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep: tuple
     """
     block = (window + 1) // 2
     buckets = hashed.bucket_count(documents)
-    hits = materialize(_anchor_hits(documents, block, buckets), "anchor-hits")
-    repeated = materialize(_repeated_windows(documents, hits, window, block, buckets), "repeats")
+    tables = Scratch(documents.sparkSession)
+    hits = tables.write(_anchor_hits(documents, block, buckets), "anchor-hits")
+    repeated = tables.write(_repeated_windows(documents, hits, window, block, buckets), "repeats")
+    tables.drop("anchor-hits")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

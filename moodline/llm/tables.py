@@ -15,15 +15,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` to ``path``, by default a new folder below the shared checkpoint folder, and read it back.
 
     The written table cuts the lineage, so a lost executor costs a reread
     instead of a recomputation, and the shuffle files behind it are freed as
     soon as the table is complete.
     """
     spark = df.sparkSession
-    path = shared_dir(spark, name)
+    path = path or shared_dir(spark, name)
     before = spark.conf.get(CLEANUP, "false")
     spark.conf.set(CLEANUP, "true")
     try:
@@ -31,3 +31,28 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job, which go as soon as the job no longer reads them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: dict[str, list[str]] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as :func:`materialize` does and remember its folder."""
+        written = materialize(df, name, path := shared_dir(self.spark, name))
+        self.paths.setdefault(name, []).append(path)
+        return written
+
+    def drop(self, *names: str, keep_last: bool = False) -> None:
+        """Delete the tables written under ``names``; ``keep_last`` spares the newest of each."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for name in names:
+            written = self.paths.pop(name, [])
+            if keep_last:
+                self.paths[name] = written[-1:]
+                written = written[:-1]
+            for path in map(hadoop, written):
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
