@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.functions import text as tx
@@ -51,20 +51,10 @@ class TrainedModel:
     n_test: int
 
 
-def usable_english_posts(posts: DataFrame, lang: str = "en") -> DataFrame:
-    """One row per English post with scorable text: post_id, created_at, text."""
-    rows = posts.where((F.col("lang") == F.lit(lang)) | F.col("lang").isNull())
-    folded = rows.groupBy("post_id").agg(
-        first_known("lang"),
-        F.min_by("created_at", "received_at").alias("created_at"),
-        F.min_by("text", F.when(tx.reject_reason(F.col("text")).isNull(), F.col("received_at"))).alias("text"),
-    )
-    return folded.where((F.col("lang") == F.lit(lang)) & F.col("text").isNotNull()).select("post_id", "created_at", "text")
-
-
 def labelled_rows(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """Every non-null label with its post's text and creation time (two labels give two rows)."""
-    texts = once_per_post(posts.where(F.col("text").isNotNull()), "created_at", "text")
+    labelled = posts.where(F.col("text").isNotNull()).join(labels.select("post_id"), "post_id", "left_semi")
+    texts = once_per_post(labelled, "created_at", "text")
     return labels.where(F.col("label").isNotNull()).join(texts, "post_id").select(
         "post_id", "created_at", "text", F.col("label").cast("double").alias("label")
     )
@@ -105,7 +95,48 @@ def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def classified_posts(model: PipelineModel, posts: DataFrame, lang: str = "en") -> DataFrame:
+    """``post_id, created_at, class`` for every usable English post; the class depends only on the text.
+
+    Each delivery is classified in its row, so that no text is shuffled.
+    """
+    rows = posts.where((F.col("lang") == F.lit(lang)) | F.col("lang").isNull())
+    usable = tx.reject_reason(F.col("text")).isNull()
+    rows = rows.select("post_id", "created_at", "received_at", "lang", usable.alias("usable"), F.coalesce("text", F.lit("")).alias("text"))
+    folded = model.transform(rows).groupBy("post_id").agg(
+        first_known("lang"),
+        F.min_by("created_at", "received_at").alias("created_at"),
+        F.min_by("prediction", F.when(F.col("usable"), F.col("received_at"))).cast("int").alias("class"),
+    )
+    return folded.where((F.col("lang") == F.lit(lang)) & F.col("class").isNotNull()).select("post_id", "created_at", "class")
+
+
 def classify(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """``(post_id, class)`` for every usable English post; the class depends only on the text."""
-    scored = model.transform(usable_english_posts(posts))
-    return scored.select("post_id", F.col("prediction").cast("int").alias("class"))
+    """``(post_id, class)`` for every usable English post."""
+    return classified_posts(model, posts).select("post_id", "class")
+
+
+def test_report(model: PipelineModel, posts: DataFrame, labels: DataFrame, cutoff: str) -> DataFrame:
+    """One row per class: labels, predictions and hits on posts written from ``cutoff`` on, and the rates they give."""
+    known = labels.where(F.col("label").between(0, 4)).select("post_id", "label")
+    found = classified_posts(model, posts.join(known, "post_id", "left_semi"))
+    tested = found.where(F.col("created_at") >= F.to_timestamp(F.lit(cutoff))).join(known, "post_id")
+    pairs = tested.groupBy("label", F.col("class").alias("predicted")).agg(F.count("*").alias("n"))
+    classes = posts.sparkSession.range(5).select(F.col("id").cast("int").alias("class"))
+    n = F.coalesce("n", F.lit(0))
+    hit = F.col("label") == F.col("class")
+    guessed = F.col("predicted") == F.col("class")
+    # At most 25 pairs of label and prediction meet the five classes.
+    rows = classes.join(F.broadcast(pairs), hit | guessed, "left").groupBy("class").agg(
+        F.sum(F.when(hit, n).otherwise(0)).alias("n_labels"),
+        F.sum(F.when(guessed, n).otherwise(0)).alias("n_predicted"),
+        F.sum(F.when(hit & guessed, n).otherwise(0)).alias("n_correct"),
+    )
+    every = Window.partitionBy(F.lit(0))
+    return rows.select(
+        "*",
+        F.try_divide("n_correct", "n_predicted").alias("precision"),
+        F.try_divide("n_correct", "n_labels").alias("recall"),
+        F.try_divide(F.sum("n_correct").over(every), F.sum("n_labels").over(every)).alias("accuracy"),
+        F.try_divide(F.max("n_labels").over(every), F.sum("n_labels").over(every)).alias("majority_share"),
+    )

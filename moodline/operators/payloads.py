@@ -169,7 +169,7 @@ def latest_revision(keyed_bars: DataFrame) -> DataFrame:
 def merge_quote_feeds(payloads: DataFrame, interval_min: int = 5, market_zone: str = times.MARKET_ZONE) -> DataFrame:
     """One quote per ``(symbol, quote_ts)`` from both feeds at ``interval_min``; highest ``seq`` wins."""
     n = times.check_interval(interval_min)
-    keyed = extract_keyed_bars(payloads).where(F.col("interval_min") == n).select(
+    keyed = extract_keyed_bars(payloads.where(F.col("interval_min") == n)).select(
         "symbol", "seq", "market_time", "close", F.lit("A").alias("feed")
     )
     arrays = extract_array_bars(payloads).where(F.pmod(F.minute("market_time"), F.lit(n)) == 0).select(

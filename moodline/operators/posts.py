@@ -70,9 +70,11 @@ def validate_text(posts: DataFrame) -> DataFrame:
 
 
 def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:
-    """Posts whose source tag equals ``lang`` exactly; the text is not inspected."""
-    tags = posts.groupBy("post_id").agg(first_known("lang"))
-    return tags.where(F.col("lang") == F.lit(lang))
+    """Posts whose source tag equals ``lang`` exactly; the text is not inspected.
+
+    Copies of a post never disagree on a tag they both carry, so the scan itself can filter.
+    """
+    return posts.where(F.col("lang") == F.lit(lang)).select("post_id", "lang").distinct()
 
 
 def drop_retweets(posts: DataFrame) -> DataFrame:

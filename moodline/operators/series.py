@@ -31,22 +31,24 @@ def order_series(stored: DataFrame) -> DataFrame:
     """Number all rows from 1 by full instant, then symbol.
 
     A global ``row_number`` would pull every row into one task. Instead the
-    rows of each bucket are counted, the counts are prefix-summed over the
-    (few) distinct buckets, and each row adds its rank by symbol inside its
+    rows of each bucket are counted, the counts are summed up within each day
+    and then over days, and each row adds its rank by symbol inside its
     bucket, which holds at most one row per symbol.
     """
-    per_bucket = stored.groupBy("bucket_start").agg(F.count(F.lit(1)).alias("n"))
-    before = per_bucket.select(
-        "bucket_start",
-        F.coalesce(
-            F.sum("n").over(Window.orderBy("bucket_start").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("offset"),
-    )
+    day = F.to_date("bucket_start").alias("day")
+    per_bucket = stored.groupBy(day, "bucket_start").agg(F.count("*").alias("n"))
+    per_day = per_bucket.groupBy("day").agg(F.sum("n").alias("n"))
+
+    def before(window):
+        return F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    days = per_day.select("day", before(Window.orderBy("day")).alias("earlier_days"))
+    buckets = per_bucket.select("day", "bucket_start", before(Window.partitionBy("day").orderBy("bucket_start")).alias("earlier"))
+    offsets = buckets.join(days, "day").select("bucket_start", (F.col("earlier_days") + F.col("earlier")).alias("offset"))
     in_bucket = F.row_number().over(Window.partitionBy("bucket_start").orderBy("symbol"))
     return (
         stored.withColumn("rank", in_bucket)
-        .join(before, "bucket_start")
+        .join(offsets, "bucket_start")
         .select((F.col("offset") + F.col("rank")).cast("bigint").alias("pos"), "symbol", "bucket_start", "close", "avg_sentiment")
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions import times
-from moodline.operators import aggregates, messages, model, payloads, posts, sentiment, series
+from moodline.operators import aggregates, messages, model, payloads, posts, reports, sentiment, series
 from moodline.plans import flagship, store
 from moodline.session import checkpoint_root, shared_dir, use_utc
 from moodline.sources import messages as message_io
@@ -433,6 +433,42 @@ def format_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.format_local_time(src.scan_stored_series(spark, data_dir))
 
 
+# --- reports ----------------------------------------------------------------------------------
+
+
+def quote_gap_report(spark: SparkSession, data_dir: str, interval_min: int = 5) -> DataFrame:
+    """Intervals with posts but no quote, by cause, to tell feed outages from quiet markets."""
+    raw = src.scan_quote_payloads(spark, data_dir)
+    polls = raw.select("symbol", "seq", "fetched_at").distinct().join(payloads.validate_payloads(raw), ["symbol", "seq"])
+    means = interval_sentiment(spark, data_dir, interval_min)
+    return reports.quote_gaps(means, payloads.merge_quote_feeds(raw, interval_min), polls, interval_min)
+
+
+def sentiment_before_quote(spark: SparkSession, data_dir: str, minutes: int = 60, default_symbol: str = DEFAULT_SYMBOL) -> DataFrame:
+    """Every quote beside the mean sentiment of the posts that led up to it."""
+    quotes = messages.decode_quote_messages(src.scan_quote_messages(spark, data_dir), default_symbol)
+    return reports.sentiment_before_quotes(_facts(spark, data_dir), quotes, minutes)
+
+
+def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored result rows that the raw inputs no longer give, to show what to backfill."""
+    return reports.stale_results(src.scan_stored_series(spark, data_dir), sentiment_price_results(spark, data_dir))
+
+
+def word_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How people rated the posts that use each word, to correct and extend the word list."""
+    lexicon, labels = src.scan_lexicon(spark, data_dir), src.scan_sentiment_labels(spark, data_dir)
+    labelled = src.scan_posts(spark, data_dir).join(labels.select("post_id"), "post_id", "left_semi")
+    return reports.word_labels(sentiment.score_posts(labelled, lexicon), labels, lexicon)
+
+
+def model_test_report(spark: SparkSession, data_dir: str, cutoff: str = MODEL_CUTOFF) -> DataFrame:
+    """Accuracy, precision and recall of a newly trained model on the labels of posts from ``cutoff`` on."""
+    posts_df, labels = src.scan_posts(spark, data_dir), src.scan_sentiment_labels(spark, data_dir)
+    trained = model.train(posts_df, labels, cutoff, shared_dir(spark, "sentiment_model"))
+    return model.test_report(trained.model, posts_df, labels, cutoff)
+
+
 # --- the trained model -----------------------------------------------------------------------
 
 

@@ -574,6 +574,54 @@ STREAM_QUOTE_INGEST = "WITH " + _PRODUCED + """
 SELECT symbol, 'A' AS feed, value, seq FROM msgs_a UNION ALL SELECT symbol, 'B' AS feed, value, seq FROM msgs_b"""
 
 # Streaming jobs whose final output a statement gives (read as one backlog).
+QUOTE_GAP_REPORT = "WITH " + _FACTS + "," + _MERGED_QUOTES + ",\nmeans AS (" + _interval_sentiment(5) + """
+),
+buckets AS (
+  SELECT symbol, bucket_start, timezone('America/New_York', bucket_start) AS wall FROM means
+),
+causes AS (
+  SELECT b.symbol, CAST(b.wall AS DATE) AS trading_day,
+         CASE WHEN EXISTS (SELECT 1 FROM merged m WHERE m.symbol = b.symbol AND m.quote_ts = b.bucket_start) THEN 'quote'
+              WHEN count(c.seq) = 0 THEN 'no_poll'
+              WHEN count(*) FILTER (WHERE c.reason IS NULL) = 0 THEN 'rejected' ELSE 'off_grid' END AS cause
+  FROM buckets b
+  LEFT JOIN (SELECT p.symbol, p.fetched_at, k.seq, k.reason FROM quote_payloads p JOIN payload_checks k USING (symbol, seq)) c
+    ON c.symbol = b.symbol AND c.fetched_at >= b.bucket_start AND c.fetched_at < b.bucket_start + INTERVAL 5 MINUTE
+  WHERE isodow(b.wall) <= 5 AND CAST(b.wall AS TIME) >= TIME '09:30:00' AND CAST(b.wall AS TIME) < TIME '16:00:00'
+  GROUP BY b.symbol, b.bucket_start, b.wall
+)
+SELECT symbol, trading_day, count(*) AS n_buckets, count(*) FILTER (WHERE cause = 'no_poll') AS n_no_poll,
+       count(*) FILTER (WHERE cause = 'rejected') AS n_rejected, count(*) FILTER (WHERE cause = 'off_grid') AS n_off_grid
+FROM causes GROUP BY symbol, trading_day"""
+
+SENTIMENT_BEFORE_QUOTE = "WITH " + _FACTS + "," + _MESSAGES + """
+SELECT d.symbol, d.quote_ts, any_value(d.close) AS close, avg(f.class) AS avg_sentiment, count(f.post_id) AS n_posts
+FROM decoded d
+LEFT JOIN facts f ON f.symbol = d.symbol AND f.created_at < d.quote_ts AND f.created_at >= d.quote_ts - INTERVAL 60 MINUTE
+GROUP BY d.symbol, d.quote_ts"""
+
+STALE_RESULTS = _FLAGSHIP + """
+SELECT * FROM (
+  SELECT symbol, bucket_start,
+         CASE WHEN s.n_posts IS NULL THEN 'missing' WHEN r.n_posts IS NULL THEN 'orphan'
+              WHEN (s.close IS NULL) <> (r.close IS NULL) OR abs(s.close - r.close) > 0.000001
+                OR abs(s.avg_sentiment - r.avg_sentiment) > 0.000001
+                OR s.n_posts <> r.n_posts OR s.last_post_at <> r.last_post_at THEN 'changed' END AS status,
+         s.close, r.close, s.avg_sentiment, r.avg_sentiment, s.n_posts, r.n_posts
+  FROM stored_series s FULL JOIN results r USING (symbol, bucket_start)
+) WHERE status IS NOT NULL"""
+
+WORD_LABEL_REPORT = "WITH " + _SCORED + """,
+words AS (
+  SELECT DISTINCT t.post_id, t.tok FROM toks t
+  LEFT JOIN toks p ON p.post_id = t.post_id AND p.i = t.i - 1
+  WHERE coalesce(p.tok NOT IN (SELECT term FROM lex WHERE is_negator), true)
+)
+SELECT w.tok AS word, count(*) AS n_labels, avg(l.label) AS mean_label, any_value(x.weight) AS weight
+FROM words w JOIN sentiment_labels l ON l.post_id = w.post_id AND l.label IS NOT NULL
+LEFT JOIN lex x ON x.term = w.tok
+GROUP BY w.tok"""
+
 STREAM_BY_QUERY = {
     "stream_interval_sentiment": INTERVAL_SENTIMENT,
     "sentiment_price_stream": SENTIMENT_PRICE_BATCH,
@@ -640,4 +688,8 @@ BY_QUERY = {
     "encode_quotes": ENCODE_QUOTES,
     "quarantine_report": QUARANTINE_REPORT,
     "late_post_refresh": LATE_POST_REFRESH,
+    "quote_gap_report": QUOTE_GAP_REPORT,
+    "sentiment_before_quote": SENTIMENT_BEFORE_QUOTE,
+    "stale_results": STALE_RESULTS,
+    "word_label_report": WORD_LABEL_REPORT,
 }

@@ -57,3 +57,27 @@ def test_class_depends_only_on_text(spark, trained):
     )
     got = {r.post_id: r["class"] for r in model.classify(t.model, posts.repartition(3)).collect()}
     assert got[1] == got[2]
+
+
+def test_report_counts_each_label_once(spark, trained):
+    folder, t = trained
+    posts, labels = src.scan_posts(spark, folder), src.scan_sentiment_labels(spark, folder)
+    rows = sorted(model.test_report(t.model, posts, labels, CUTOFF).collect(), key=lambda r: r["class"])
+    classes = {r.post_id: (r["class"], r.created_at) for r in model.classified_posts(t.model, posts).collect()}
+    start = spark.sql(f"SELECT timestamp '{CUTOFF}' AS t").head().t
+    tested = [(r.label, classes[r.post_id][0]) for r in labels.where("label is not null").collect() if r.post_id in classes and classes[r.post_id][1] >= start]
+    hits = sum(a == b for a, b in tested)
+    assert [r["class"] for r in rows] == [0, 1, 2, 3, 4]
+    for r in rows:
+        assert r.n_labels == sum(a == r["class"] for a, _ in tested)
+        assert r.n_predicted == sum(b == r["class"] for _, b in tested)
+        assert r.n_correct == sum(a == b == r["class"] for a, b in tested)
+        assert r.accuracy == pytest.approx(hits / len(tested))
+        assert r.majority_share == pytest.approx(max(x.n_labels for x in rows) / len(tested))
+
+
+def test_report_without_test_labels_has_five_rows(spark, trained):
+    folder, t = trained
+    no_labels = src.scan_sentiment_labels(spark, folder).limit(0)
+    rows = model.test_report(t.model, src.scan_posts(spark, folder), no_labels, CUTOFF).collect()
+    assert len(rows) == 5 and all(r.n_labels == 0 and r.recall is None and r.accuracy is None for r in rows)
