@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.llm import hashed
@@ -27,9 +27,9 @@ SIMILARITY_PERCENT = 75
 FREQUENT = 1 << 15
 FRAGMENT_BITS = 3
 AHEAD_STEPS = 1000
-# Members of a group that all others are compared with, for each turn before the pairs that are left. With too few at
-# first, members that are less alike stay apart and are compared again and again.
-LEADS = (6, 6, 6)
+# Members of a group that all others are compared with, for each turn before the pairs that are left. The first turn has
+# the member that shares shingles with the most documents, so few are enough there.
+LEADS = (2, 6, 6)
 
 
 def _sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -189,8 +189,11 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
     tables.drop("first-shingles")
     # The largest partner that what is left of a set allows; members that no partner in the group can suit go.
     largest = (100 + percent) / percent * F.col("rest") - F.col("size") + 0.001
-    suits = groups.groupBy("grp").agg(F.max(largest).alias("most"), F.min("size").alias("least"))
-    groups = groups.join(suits, "grp").where((F.col("size") <= F.col("most")) & (largest >= F.col("least"))).drop("most", "least")
+    suits = groups.groupBy("grp").agg(F.max(largest).alias("most"), F.min("size").alias("least"), F.count("*").alias("n"))
+    groups = groups.join(suits, "grp").where((F.col("size") <= F.col("most")) & (largest >= F.col("least")))
+    # The text that others were copied from shares its shingles with the most documents.
+    met = F.sum("n").over(Window.partitionBy("doc")).alias("met")
+    groups = groups.select("grp", "doc", "size", "rest", met)
     groups = tables.write(groups, "candidate-groups")
     tables.drop("groups")
     texts = documents.join(groups.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -209,8 +212,11 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
         # Groups that still have members of several components.
         placed = groups.join(components.withColumnRenamed("node", "doc"), "doc", "left")
         placed = placed.withColumn("component", F.coalesce("component", "doc"))
+        ranks = [F.xxhash64("doc", F.lit(turn), F.lit(k)) for k in range(leads)]
+        if turn == 0:
+            ranks[0] = -F.col("met")
         open_groups = placed.groupBy("grp").agg(
-            F.array(*[F.min(F.struct(F.xxhash64("doc", F.lit(turn), F.lit(k)), *member)) for k in range(leads)]).alias("leads"),
+            F.array(*[F.min(F.struct(rank.alias("rank"), *member)) for rank in ranks]).alias("leads"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
         )
