@@ -37,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
     ship_library(spark)
-    cut = repeats.remove_repeats(docs, keep=("doc_id", "lang", "source")).where("text != ''")
+    cut = repeats.remove_repeats(docs, keep=("doc_id", "lang", "source")).where("n_words > n_removed")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

@@ -48,9 +48,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document an earlier one already has, and a digest of what stays."""
+    """How many words of each document an earlier one already has, and a digest of those that stay, joined by single spaces."""
     kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("text", r"\s+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode(words, "UTF-8"), 256).alias("kept_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

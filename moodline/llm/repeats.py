@@ -9,10 +9,10 @@ hits are full windows compared, which extends each hit to the whole repeat.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from moodline.llm import hashed
@@ -96,14 +96,29 @@ def _repeated_windows(documents: DataFrame, hits: DataFrame, window: int, block:
     return near.mapInArrow(extend, hashed.SCHEMA).groupBy("bucket").applyInArrow(meet, hashed.ANSWERS)
 
 
+def _cut_words(text: bytes, start: np.ndarray, end: np.ndarray, stays: np.ndarray) -> bytes:
+    """``text`` without the words that do not stay; of the white space before and after a cut, that with more line breaks stays."""
+    if not stays.any():
+        return b""
+    out, at = [], 0
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], stays, [True]])))
+    for a, b in edges.reshape(-1, 2).tolist():
+        before = text[end[a - 1] if a else 0 : start[a]]
+        after = text[end[b - 1] : start[b] if b < len(start) else len(text)]
+        between = before if not a else after if b == len(start) else max(before, after, key=lambda gap: gap.count(b"\n"))
+        out += [text[at : start[a] - len(before)], between]
+        at = end[b - 1] + len(after)
+    return b"".join([*out, text[at:]])
+
+
 def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of ``documents`` with ``text, n_words, n_removed`` for every document.
 
     A word goes when a run of ``window`` words around it also stands in a document
     with a smaller ``doc_id``; runs are judged on the texts as they came. ``text``
-    has the words that stay, joined by single spaces. Null and empty texts give an
-    empty text. Rows with equal ``doc_id`` count as one document, so they take
-    nothing from each other.
+    is the text as it came, line breaks and all, without the words that go; it is
+    empty where no word stays of those it had. Null texts give an empty text. Rows
+    with equal ``doc_id`` count as one document, so they take nothing from each other.
     """
     block = (window + 1) // 2
     buckets = hashed.bucket_count(documents)
@@ -114,26 +129,32 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep: tuple
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            texts = [(t or "").encode().split() for t in batch["text"].to_pylist()]
-            sizes = list(map(len, texts))
+            texts = pc.fill_null(batch["text"], "")
+            words = split_words(texts)
+            sizes, removed = np.diff(words.first), np.zeros(len(texts), np.int64)
             changed = np.flatnonzero(batch["hashes"].is_valid())
             if len(changed):
-                part = batch.take(pa.array(changed))
-                words = split_words(part["text"])
                 hashes, at = hash_shingles(hash_words(words), words.first, window)
-                at = at[hashed.is_answer(words.text[at], hashes, part["hashes"].to_pylist())]
+                at = at[hashed.is_answer(words.text[at], hashes, batch["hashes"].to_pylist())]
                 edges = np.zeros(len(words.start) + window + 1, np.int64)
                 edges[at] += 1
                 edges[at + window] -= 1
-                stays = np.cumsum(edges) == 0
-                for k, a, b in zip(changed, words.first, words.first[1:]):
-                    texts[k] = list(compress(texts[k], stays[a:b]))
+                stays = np.cumsum(edges)[: len(words.start)] == 0
+                begins = np.cumsum([0, *pc.binary_length(texts).to_pylist()])
+                texts = texts.to_pylist()
+                for k in changed:
+                    own = slice(words.first[k], words.first[k + 1])
+                    removed[k] = np.count_nonzero(~stays[own])
+                    if removed[k]:
+                        start, end = words.start[own] - begins[k], words.end[own] - begins[k]
+                        texts[k] = _cut_words(texts[k].encode(), start, end, stays[own]).decode()
+                texts = pa.array(texts, pa.string())
             yield pa.record_batch(
                 {c: batch[c] for c in keep}
                 | {
-                    "text": pa.array([b" ".join(t).decode() for t in texts], pa.string()),
+                    "text": texts,
                     "n_words": pa.array(sizes, pa.int64()),
-                    "n_removed": pa.array([n - len(t) for n, t in zip(sizes, texts)], pa.int64()),
+                    "n_removed": pa.array(removed, pa.int64()),
                 }
             )
 

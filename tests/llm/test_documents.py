@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from moodline.llm import bpe, fingerprints, jaccard, language, licenses, packing, repeats, token_files
+from moodline.llm import bpe, fingerprints, jaccard, language, licenses, packing, queries, repeats, token_files
 from moodline.llm.tokens import tokenizer_file
 from moodline.session import shared_dir
 
@@ -103,8 +103,29 @@ def test_repeats_equal_brute_force(documents, rows):
         for k in range(len(own) - 12):
             if first[tuple(own[k : k + 13])] < r.doc_id:
                 covered.update(range(k, k + 13))
-        kept = b" ".join(w for k, w in enumerate(own) if k not in covered).decode()
-        assert (r.n_words, r.n_removed, r.text) == (len(own), len(covered), kept)
+        kept = [w for k, w in enumerate(own) if k not in covered]
+        assert (r.n_words, r.n_removed, tokens_of(r.text)) == (len(own), len(covered), kept)
+        assert covered or r.text == (dict(rows)[r.doc_id] or "")
+
+
+def test_cutting_repeats_leaves_paragraphs(spark):
+    passage = " ".join(f"p{k}" for k in range(13))
+    texts = [
+        (1, f"A title\n\n{passage}\n  indented\n"),
+        (2, f"\tOne  line ö\n\n{passage} and more\n\nThe end\n"),
+        (3, f"Before {passage}\n\nAfter"),
+        (4, f"{passage}\n"),
+        (5, f"{passage}\nLast é {passage}"),
+    ]
+    found = {r.doc_id: r.text for r in repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {1: texts[0][1], 2: "\tOne  line ö\n\nand more\n\nThe end\n", 3: "Before\n\nAfter", 4: "", 5: "Last é"}
+
+
+def test_digest_of_kept_words_ignores_white_space(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    texts = {r.doc_id: b" ".join(tokens_of(r.text)) for r in repeats.remove_repeats(documents).collect()}
+    found = {r.doc_id: r.kept_sha256 for r in queries.texts_without_repeats(spark, str(tmp_path)).collect()}
+    assert found == {i: hashlib.sha256(t).hexdigest() for i, t in texts.items()}
 
 
 def test_near_duplicates_equal_brute_force(documents, rows):
