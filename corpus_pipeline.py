@@ -21,10 +21,15 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def label_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the predicted language into ``lang``; documents without any letter go."""
+    """Write the predicted language into ``lang``; documents without any letter go.
+
+    Where no document has a label to learn from, all keep the ``lang`` that they have.
+    """
     ship_library(spark)
     found = language.identify(docs, language.train_on_documents(docs), keep=COLUMNS)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
+    known = F.col("lang_pred") != language.UNDETERMINED
+    found = found.where(known | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.when(known, F.col("lang_pred")).otherwise(F.col("lang"))).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -57,3 +57,11 @@ def test_pipeline_keeps_columns_and_packs_each_document_once(spark):
         assert 0 < docs.count() <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_documents_without_language_labels_stay(spark):
+    # Made-up texts.
+    texts = [(1, "Some words"), (2, "12 !?"), (3, None), (4, "日本語"), (5, "é")]
+    docs = spark.createDataFrame([(i, t, None, "web", 1) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.label_language(spark, docs, "").collect()
+    assert {(r.doc_id, r.text, r.lang) for r in found} == {(i, t, None) for i, t in texts if i in (1, 4, 5)}
