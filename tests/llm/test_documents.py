@@ -164,9 +164,14 @@ def test_license_notices(spark):
         (3, "a license for everything and nothing"),
         (4, None),
         (5, "Licensed under CC BY-NC 4.0. " + "word " * 50 + "Licensed under the Apache License, Version 2.0"),
+        (6, "Some words. (c) A. Writer, all rights\nreserved."),
+        (7, "All Rights Reserved"),
+        (8, "all rights are reserved for members"),
     ]
     found = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (2, "GPL-3.0"), (5, "CC-BY-NC-4.0"), (5, "Apache-2.0")}
+    reserved = {(6, "All rights reserved"), (7, "All rights reserved")}
+    assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (2, "GPL-3.0"), (5, "CC-BY-NC-4.0"), (5, "Apache-2.0")} | reserved
+    assert all(r.n_places == 1 for r in found)
 
 
 def test_language_spans_and_accuracy(spark):
