@@ -7,7 +7,7 @@ from landed_tables import scale_dir
 
 import corpus_pipeline
 from moodline.llm.embeddings import near_vectors
-from moodline.llm.html_text import main_text
+from moodline.llm.html_text import main_text, page_blocks
 
 
 def test_article_text(spark):
@@ -23,6 +23,17 @@ def test_article_text(spark):
     assert found == {1: "T & U\nOne\ntwo", 2: "", 3: "", 4: "alone\ntwice"}
 
 
+def test_names_of_topics_are_no_side_parts():
+    # A made-up page.
+    page = (
+        "<article class='post category-social'><h2 id='related-work'>Related work</h2><p class='ad-hoc' data-id='share'>One"
+        "<section id='navigation'><h2 id=navigation>Navigation</h2>Two</section><div class='wide Social_Share'>Like</div>"
+        "<div class='box ad'>Buy</div><div id='comments'>Nice</div></article><div class='comments'><article class='comment'>Good</article></div>"
+    )
+    assert page_blocks(page) == (["Related work", "One", "Navigation", "Two"], [])
+    assert page_blocks("<article class='social'>Text</article><main id='menu'>More</main>") == (["Text", "More"], [])
+
+
 def test_shared_passages_of_a_host_go(spark):
     # Made-up pages without an article element.
     shared = "<div>Home page of the daily paper with news for all its readers</div>"
