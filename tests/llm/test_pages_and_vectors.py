@@ -42,6 +42,19 @@ def test_shared_passages_of_a_host_go(spark):
     assert all(r.text == " ".join(f"story{r.page_id}w{k}" for k in range(12)) for r in found)
 
 
+def test_passages_on_two_pages_of_a_large_host_go(spark):
+    # Made-up pages without an article element; each passage stands on two pages of one host, far apart.
+    words = lambda name, n: " ".join(f"{name}w{k}" for k in range(n))
+    pages = [(i, "http://a.example/", f"<p>{words(f'passage{i % 1500}', 8)}<p>{words(f'story{i}', 9)}") for i in range(3000)]
+    pages += [(3000, "http://b.example/", f"<p>{words('passage7', 8)}<p>{words('story3000', 9)}")]
+    pages += [(3001, "http://b.example/", f"<p>{words('story3001', 9)}")] * 2
+    found = main_text(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(6)).collect()
+    assert len(found) == 3003
+    for r in found:
+        story = words(f"story{r.page_id}", 9)
+        assert r.text == (f"{words('passage7', 8)}\n{story}" if r.page_id == 3000 else story)
+
+
 def test_near_vectors_equal_brute_force(spark):
     random = np.random.default_rng(3)
     base = random.normal(size=(300, 24))
