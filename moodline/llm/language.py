@@ -75,12 +75,18 @@ def _scripts(words: Words) -> np.ndarray:
 
 
 def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Model:
-    """Learn from ``doc_id, text, lang`` rows; of more than ``most`` rows, a share of about that size chosen by a hash of ``doc_id``."""
+    """Learn from ``doc_id, text, lang`` rows.
+
+    Of more than ``most`` rows, each language gives about an equal part of ``most``,
+    chosen by a hash of ``doc_id``; languages with fewer rows give all of them.
+    """
     labelled = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row a language
     languages, total = sorted(counts), sum(counts.values())
     if total > most:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < most)
+        share = max(1, most // len(languages))
+        rows = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])[F.col("lang")]
+        labelled = labelled.where((rows <= share) | (F.pmod(F.xxhash64("doc_id"), rows) < share))
     shape = (len(languages), len(GRAM_BYTES), 1 << GRAM_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +111,7 @@ def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Model:
         scripts[row["k"]] += np.frombuffer(row["scripts"], np.int64)
     chance = np.log((grams + 0.5) / (grams + 0.5).sum(axis=2, keepdims=True))
     # A script belongs to a language that uses it in at least one of a thousand words.
-    seen = scripts >= 0.001 * scripts.sum(axis=1, keepdims=True)
+    seen = (scripts > 0) & (scripts >= 0.001 * scripts.sum(axis=1, keepdims=True))
     if len(languages):
         chance -= chance.mean(axis=0)
     return Model(languages, chance.transpose(1, 2, 0).astype(np.float32).copy(), seen.T)

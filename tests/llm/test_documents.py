@@ -188,6 +188,16 @@ def test_language_spans_and_accuracy(spark):
     assert [(s.first_word, s.n_words, s.lang) for s in found[2].spans] == [(0, 20, "aa"), (20, 30, "bb")]
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    # Made-up languages, one of them rare.
+    texts = [(i, "kako kiki tuka", "aa") for i in range(4000)] + [(4000 + i, "schnold eßürz", "bb") for i in range(3)]
+    texts += [(5000, " ", "cc")]
+    model = language.train(spark.createDataFrame(texts, "doc_id long, text string, lang string"), most=60)
+    asked = spark.createDataFrame([(1, "tuka kako"), (2, "eßürz schnold")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(asked, model).collect()} == {1: "aa", 2: "bb"}
+    assert model.scripts.any(axis=0).tolist() == [True, True, False]
+
+
 def test_empty_table(spark, no_documents):
     path = tokenizer_file("byte_bpe_50k.json")
     assert repeats.remove_repeats(no_documents).count() == 0
