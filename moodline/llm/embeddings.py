@@ -38,6 +38,7 @@ class Graph(NamedTuple):
     """Unit vectors in order of falling level; ``links[k]`` has the neighbours on level k, -1 where there are fewer.
 
     ``vectors`` is for the search, ``exact`` has the same in double precision.
+    Without ``links``, every vector is compared: no beam passed the audit.
     """
 
     ids: np.ndarray
@@ -168,9 +169,9 @@ def build_graph(ids: np.ndarray, vectors: np.ndarray, cosine: float = COSINE) ->
         found, near = _descend(graph, queries, beam)
         # Found, or crowded out by vectors that are as near.
         if ((found == asked[:, None]).any(axis=1) | (near.min(axis=1) >= cosine - 1e-3)).mean() >= AUDIT_RECALL:
-            break
+            return graph._replace(beam=beam)
         beam = min(2 * beam, len(ids))
-    return graph._replace(beam=beam)
+    return graph._replace(links=[], beam=len(ids))
 
 
 def search(graph: Graph, queries: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -178,6 +179,10 @@ def search(graph: Graph, queries: np.ndarray, cosine: float) -> tuple[np.ndarray
     pairs = []
     for begin in range(0, len(queries), BATCH):
         todo, beam = np.arange(begin, min(begin + BATCH, len(queries))), graph.beam
+        if not graph.links:
+            row, column = np.nonzero(queries[todo].astype(np.float32) @ graph.vectors.T >= cosine - 1e-3)
+            pairs.append((todo[row], column))
+            continue
         while len(todo):
             found, near = _descend(graph, queries[todo].astype(np.float32), beam)
             likely = near >= cosine - 1e-3

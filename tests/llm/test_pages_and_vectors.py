@@ -6,6 +6,7 @@ import numpy as np
 from landed_tables import scale_dir
 
 import corpus_pipeline
+from moodline.llm import embeddings
 from moodline.llm.embeddings import near_vectors
 from moodline.llm.html_text import main_text, page_blocks
 
@@ -55,6 +56,15 @@ def test_passages_on_two_pages_of_a_large_host_go(spark):
         assert r.text == (f"{words('passage7', 8)}\n{story}" if r.page_id == 3000 else story)
 
 
+def test_vectors_without_links_are_found(monkeypatch):
+    monkeypatch.setattr(embeddings, "_insert", lambda *_: None)
+    vectors = np.random.default_rng(1).normal(size=(400, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = embeddings.build_graph(np.arange(400), vectors)
+    query, hit = embeddings.search(graph, vectors, 0.9)
+    assert set(zip(query.tolist(), graph.ids[hit].tolist())) == set(zip(*(k.tolist() for k in np.nonzero(vectors @ vectors.T >= 0.9))))
+
+
 def test_near_vectors_equal_brute_force(spark):
     random = np.random.default_rng(3)
     base = random.normal(size=(300, 24))
