@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.llm import bpe, embeddings, fingerprints, html_text, jaccard, language, licenses, packing, repeats, token_files
+from moodline.llm import bpe, embeddings, fingerprints, html_text, jaccard, language, licenses, packing, phrase_index, repeats, token_files
 from moodline.llm.tables import read_table
 from moodline.llm.tokens import tokenizer_file
 from moodline.session import shared_dir
@@ -67,3 +67,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicate embedding vectors that each vector belongs to."""
     return embeddings.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that stand in test texts, and which: such documents would spoil a model's test results."""
+    leaks = phrase_index.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return leaks.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
