@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.llm import bpe, embeddings, fingerprints, html_text, jaccard, language, licenses, packing, phrase_index, repeats, token_files
+from moodline.llm import alignment, bpe, embeddings, fingerprints, html_text, jaccard, language, licenses, packing, phrase_index, repeats, token_files
 from moodline.llm.tables import read_table
 from moodline.llm.tokens import tokenizer_file
 from moodline.session import shared_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 2
 
 
@@ -80,3 +81,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, to carry embeddings over from one vocabulary to the other."""
+    documents = read_table(spark, tables_dir, "documents")
+    return alignment.align_tokens(documents, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
