@@ -31,7 +31,7 @@ from moodline.llm.words import slices
 BUCKETS = 256
 B_BITS = 16
 FAN_IN = 32
-HELD_SEGMENTS = 1 << 18
+HELD_SEGMENTS = 1 << 19
 HELD_PAIRS = 1 << 22
 # Pairs whose counts a worker holds at once, 13 bytes each. More of them take further passes over the documents.
 PAIRS_AT_ONCE = 1 << 24
@@ -132,18 +132,23 @@ def _aligner(a_file: str, b_file: str) -> Aligner:
 
 
 class _Segments(dict):
-    """Numbers of the segments that a task has met; :meth:`read` says which are new."""
+    """Numbers of the segments that a task has met, given in the order of their coming."""
+
+    def __missing__(self, segment: str) -> int:
+        self.new.append(segment)
+        self[segment] = number = len(self)
+        return number
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str], bool]:
         """Segment numbers of all texts in a row, how many each text has, new segments, and whether numbering began anew."""
         began = not self or len(self) > HELD_SEGMENTS
         if began:
             self.clear()
+        self.new: list[str] = []
         cut = [SEGMENT.findall(" " + t) if t else [] for t in texts]
-        new = list(dict.fromkeys(s for row in cut for s in row if s not in self))
-        self.update(zip(new, range(len(self), len(self) + len(new))))
         sizes = np.fromiter(map(len, cut), np.int64, len(cut))
-        return np.fromiter(map(self.__getitem__, chain.from_iterable(cut)), np.int64, sizes.sum()), sizes, new, began
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(cut)), np.int64, sizes.sum())
+        return numbers, sizes, self.new, began
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
