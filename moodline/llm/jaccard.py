@@ -157,13 +157,25 @@ def _fragments(documents: DataFrame, n: int, frequent: np.ndarray) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc long, part long, places array<int>")
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Of ``pairs`` (``a, b`` and their sizes) those that overlap enough: counts by fragment, summed by pair."""
-    one = fragments.select(F.col("doc").alias("a"), "part", F.col("places").alias("places_a"))
-    other = fragments.select(F.col("doc").alias("b"), "part", F.col("places").alias("places_b"))
-    counted = pairs.join(one, "a").join(other, ["b", "part"])
-    counted = counted.select("a", "b", "size_a", "size_b", F.size(F.array_intersect("places_a", "places_b")).alias("n"))
-    shared = counted.groupBy("a", "b", "size_a", "size_b").agg(F.sum("n").alias("n"))
+def _linked(pairs: DataFrame, fragments: DataFrame, percent: int, tables: Scratch) -> DataFrame:
+    """Of ``pairs`` (``a, b`` and their sizes) those that overlap enough: counts by fragment, summed by pair.
+
+    The first fragment is counted before the others. Pairs that could not overlap enough even if all the rest
+    of the smaller set were shared go then, which leaves few that only have a passage in common.
+    """
+    key = ["a", "b", "size_a", "size_b"]
+    side = lambda table, doc: table.select(F.col("doc").alias(doc), "part", F.col("places").alias(f"places_{doc}"))
+    start, rest = fragments.where("part = 0"), fragments.where("part > 0")
+    begun = pairs.join(side(start, "a").drop("part"), "a", "left").join(side(start, "b").drop("part"), "b", "left")
+    none = F.array().cast("array<int>")
+    one, other = F.coalesce("places_a", none), F.coalesce("places_b", none)
+    begun = begun.select(*key, F.size(F.array_intersect(one, other)).alias("n"), F.size(one).alias("n_a"), F.size(other).alias("n_b"))
+    most = F.col("n") + F.least(F.col("size_a") - F.col("n_a"), F.col("size_b") - F.col("n_b"))
+    likely = begun.where((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))).select(*key, "n")
+    likely = tables.write(likely, "likely")
+    counted = likely.drop("n").join(side(rest, "a"), "a").join(side(rest, "b"), ["b", "part"])
+    counted = counted.select(*key, F.size(F.array_intersect("places_a", "places_b")).alias("n"))
+    shared = likely.union(counted).groupBy(*key).agg(F.sum("n").alias("n"))
     return shared.where(100 * F.col("n") >= percent * (F.col("size_a") + F.col("size_b") - F.col("n"))).select("a", "b")
 
 
@@ -236,7 +248,8 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
             F.when(F.col("x.doc") < F.col("y.doc"), F.col("y.size")).otherwise(F.col("x.size")).alias("size_b"),
         )
         pairs = tables.write(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = tables.write(_linked(pairs, fragments, percent), "linked")
+        found = tables.write(_linked(pairs, fragments, percent, tables), "linked")
+        tables.drop("likely")
         tried = tried.union(pairs.select("a", "b"))
         if not found.isEmpty():
             known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
