@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 BUCKET_BYTES = 6 << 20
 SCHEMA = "bucket long, docs binary, counts binary, hashes binary"
-ANSWERS = "doc_id long, hashes binary"
 
 
 def bucket_count(documents: DataFrame) -> int:
@@ -60,13 +59,12 @@ def dealt(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.frombuffer(docs, "<i8"), np.frombuffer(counts, "<u4")), np.frombuffer(hashes, kind)
 
 
-def answers(docs: np.ndarray, hashes: np.ndarray) -> pa.Table:
-    """One row for each document with the hashes that concern it."""
+def answers(docs: np.ndarray, hashes: np.ndarray, blocks: int) -> pa.Table:
+    """The hashes that concern each document, packed into one row for each of ``blocks`` blocks of documents."""
     order = np.argsort(docs, kind="stable")
     docs, hashes = docs[order], hashes[order].astype("<u8")
-    runs = _runs(docs)
-    packed = [hashes[a:b].tobytes() for a, b in zip(runs, runs[1:])]
-    return pa.table({"doc_id": pa.array(docs[runs[:-1]], pa.int64()), "hashes": pa.array(packed, pa.binary())})
+    home = docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return pa.Table.from_batches([deal(bucket_of(home, blocks), docs, hashes)])
 
 
 def equal_runs(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,13 +76,22 @@ def equal_runs(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def by_document(found: DataFrame) -> DataFrame:
-    """All answers of a document in one row; their number is bounded by its words."""
-    return found.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
+    """``doc_id, hashes``: all answers of a document in one row; their number is bounded by its words."""
 
+    def unpack(table: pa.Table) -> pa.Table:
+        docs, hashes = dealt(table, "<u8")
+        order = np.argsort(docs, kind="stable")
+        docs, hashes = docs[order], hashes[order]
+        runs = _runs(docs)
+        packed = [hashes[a:b].tobytes() for a, b in zip(runs, runs[1:])]
+        return pa.table({"doc_id": pa.array(docs[runs[:-1]], pa.int64()), "hashes": pa.array(packed, pa.binary())})
 
-def is_answer(texts: np.ndarray, hashes: np.ndarray, answered: list[list[bytes] | None]) -> np.ndarray:
+    return found.groupBy("bucket").applyInArrow(unpack, "doc_id long, hashes binary")
+
+
+def is_answer(texts: np.ndarray, hashes: np.ndarray, answered: list[bytes | None]) -> np.ndarray:
     """Which hashes, each of the text numbered ``texts``, are among the answers of that text."""
-    own = [np.frombuffer(b"".join(a or ()), "<u8") for a in answered]
+    own = [np.frombuffer(a or b"", "<u8") for a in answered]
     marks = np.arange(len(own), dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     asked = hashes ^ marks[texts]
     known = [a ^ marks[k] for k, a in enumerate(own) if len(a)]

@@ -50,15 +50,15 @@ def _anchor_hits(documents: DataFrame, block: int, buckets: int) -> DataFrame:
     def meet(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
         if bucket >= buckets:  # settled inside a task
-            return hashed.answers(*hashed.dealt(table, "<u8"))
+            return hashed.answers(*hashed.dealt(table, "<u8"), buckets)
         docs, low = hashed.dealt(table, "<u4")
         order, runs, several = hashed.equal_runs(low >> 1, docs)
         hit = several & (np.bitwise_or.reduceat(low[order], runs[:-1]) & 1 == 1)
         found = order[np.repeat(hit, np.diff(runs))]
-        return hashed.answers(docs[found], np.uint64(bucket) << np.uint64(32) | low[found] & np.uint64(0xFFFFFFFE))
+        return hashed.answers(docs[found], np.uint64(bucket) << np.uint64(32) | low[found] & np.uint64(0xFFFFFFFE), buckets)
 
     sent = documents.select("doc_id", "text").mapInArrow(look_up, hashed.SCHEMA)
-    return sent.groupBy("bucket").applyInArrow(meet, hashed.ANSWERS)
+    return sent.groupBy("bucket").applyInArrow(meet, hashed.SCHEMA)
 
 
 def _repeated_windows(documents: DataFrame, hits: DataFrame, window: int, block: int, buckets: int) -> DataFrame:
@@ -90,10 +90,10 @@ def _repeated_windows(documents: DataFrame, hits: DataFrame, window: int, block:
             order, runs, _ = hashed.equal_runs(hashes, docs)
             later = order[docs[order] != docs[np.repeat(order[runs[:-1]], np.diff(runs))]]
             docs, hashes = docs[later], hashes[later]
-        return hashed.answers(docs, hashes)
+        return hashed.answers(docs, hashes, buckets)
 
     near = documents.select("doc_id", "text").join(hashed.by_document(hits), "doc_id")
-    return near.mapInArrow(extend, hashed.SCHEMA).groupBy("bucket").applyInArrow(meet, hashed.ANSWERS)
+    return near.mapInArrow(extend, hashed.SCHEMA).groupBy("bucket").applyInArrow(meet, hashed.SCHEMA)
 
 
 def _cut_words(text: bytes, start: np.ndarray, end: np.ndarray, stays: np.ndarray) -> bytes:
