@@ -134,9 +134,10 @@ def track_keywords(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
 def last_keyword_column(watchlist: DataFrame, text_col: str = "text") -> Column:
     """Column: the greatest (last in code-point order) symbol found as a substring of the text.
 
-    The text is cut into substrings of every length that a symbol has, and those
-    are looked up in the set of symbols, so the work per text does not grow with
-    their number. Null text or no match gives ``'None'``.
+    For each length that a symbol has, one pass over the text takes the substrings
+    that consist of letters of such symbols, and those are looked up in the set of
+    symbols. So the work grows in proportion to the text, and not with the number
+    of symbols. Null text or no match gives ``'None'``.
     """
     listed = watchlist.where("symbol is not null").groupBy(F.lower("symbol").alias("found")).agg(F.max("symbol").alias("symbol"))
     symbols = {r.found: r.symbol for r in listed.collect()}
@@ -145,8 +146,9 @@ def last_keyword_column(watchlist: DataFrame, text_col: str = "text") -> Column:
         found = F.array(F.lit(""))
     for size in sorted({len(s) for s in symbols if s}):
         same = [s for s in symbols if len(s) == size]
-        starts = lambda t: F.when(F.length(t) >= size, F.sequence(F.lit(1), F.length(t) - size + 1))
-        cuts = F.transform(starts(F.lower(text_col)), lambda i: F.substring(F.lower(text_col), i, F.lit(size)))
+        letters = "".join(rf"\x{{{ord(c):x}}}" for c in sorted(set("".join(same))))
+        # A match of no width moves on by one letter, so substrings that overlap are all found.
+        cuts = F.regexp_extract_all(F.lower(text_col), F.lit(f"(?=([{letters}]{{{size}}}))"), 1)
         found = F.concat(found, F.coalesce(F.filter(cuts, lambda c: c.isin(same)), F.array().cast("array<string>")))
     if not symbols:
         return F.lit("None")
