@@ -76,8 +76,8 @@ def read_messages(messages: DataFrame, default_symbol: str = DEFAULT_SYMBOL, mar
     )
 
 
-def valid_messages(messages: DataFrame, default_symbol: str = DEFAULT_SYMBOL) -> DataFrame:
-    return read_messages(messages, default_symbol).where(F.col("reject_reason").isNull()).drop("reject_reason")
+def valid_messages(messages: DataFrame, default_symbol: str = DEFAULT_SYMBOL, market_zone: str = times.MARKET_ZONE) -> DataFrame:
+    return read_messages(messages, default_symbol, market_zone).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def rejected_messages(messages: DataFrame, default_symbol: str = DEFAULT_SYMBOL) -> DataFrame:

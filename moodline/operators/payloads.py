@@ -1,7 +1,7 @@
 """Quote response operators: validate, explode bars, pick the newest, merge feeds.
 
 Responses are parsed once per row into Spark's VARIANT type with
-``try_parse_json``, which yields null for text that is not JSON. Feed A is an
+:func:`parse_json`, which yields null for text that is not JSON. Feed A is an
 object keyed by bar time below ``"Time Series (Nmin)"``; feed B is an array of
 minute bars. Bars are exploded in the row and the narrow bar rows (not the
 raw bodies) are what later aggregations shuffle. Re-landed copies of a
@@ -25,6 +25,16 @@ def _variant_as(v: Column, type_: str, path: str = "$") -> Column:
     return F.try_variant_get(v, path, type_)
 
 
+def parse_json(text: Column) -> Column:
+    """``text`` as VARIANT, or null unless it is exactly one JSON value.
+
+    The parser stops after the first value. So the text also has to be the whole content of an array and of
+    an object member: nothing that follows the value fits into both.
+    """
+    inside = [F.try_parse_json(F.concat(F.lit(before), text, F.lit(after))) for before, after in (("[", "]"), ('{"value":', "}"))]
+    return F.when(inside[0].isNotNull() & inside[1].isNotNull(), F.try_parse_json(text))
+
+
 def series_name(interval_min: Column) -> Column:
     """Member holding feed A bars for the polled interval, e.g. ``Time Series (5min)``."""
     return F.concat(F.lit("Time Series ("), interval_min.cast("string"), F.lit("min)"))
@@ -32,7 +42,9 @@ def series_name(interval_min: Column) -> Column:
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Add ``doc`` (VARIANT or null), ``series`` (feed A bars by time) and ``bars`` (feed B array)."""
-    doc = F.try_parse_json(F.col("body"))
+    # An object that repeats a key is valid JSON; the last value counts.
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    doc = parse_json(F.col("body"))
     top = _variant_as(doc, "map<string,variant>")
     member = F.try_element_at(top, series_name(F.col("interval_min")))
     return (
@@ -69,8 +81,8 @@ def newest_key(series: Column) -> Column:
     return F.array_max(keyed)["k"]
 
 
-def validate_payloads(payloads: DataFrame) -> DataFrame:
-    """Per response ``(symbol, seq)``: the first failed check as ``reject_reason`` and the bar count."""
+def checked_payloads(payloads: DataFrame) -> DataFrame:
+    """Per landed row: the first failed check as ``reject_reason`` and the bar count."""
     parsed = parse_bodies(payloads)
     series, bars = F.col("series"), F.col("bars")
     newest_close = keyed_close(F.try_element_at(series, newest_key(series)))
@@ -92,8 +104,12 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
         .otherwise(F.lit("unknown_feed"))
     )
     n_bars = F.when(reason.isNull(), F.when(F.col("feed") == "A", F.size(series)).otherwise(F.size(bars)))
-    flagged = parsed.select("symbol", "seq", "feed", reason.alias("reject_reason"), n_bars.cast("int").alias("n_bars"))
-    return flagged.groupBy("symbol", "seq").agg(
+    return parsed.select("symbol", "seq", "feed", "fetched_at", reason.alias("reject_reason"), n_bars.cast("int").alias("n_bars"))
+
+
+def validate_payloads(payloads: DataFrame) -> DataFrame:
+    """:func:`checked_payloads` once per response ``(symbol, seq)``."""
+    return checked_payloads(payloads).groupBy("symbol", "seq").agg(
         *[F.any_value(c).alias(c) for c in ("feed", "reject_reason", "n_bars")]
     )
 

@@ -24,7 +24,7 @@ RESULT_COLUMNS = ["symbol", "bucket_start", "close", "avg_sentiment", "n_posts",
 
 
 def restrict_watchlist(watchlist: DataFrame, symbols: str | list[str] | None) -> DataFrame:
-    """The whole watchlist, or the one symbol or the symbols named."""
+    """The whole watchlist (or another table with a ``symbol``), or the one symbol or the symbols named."""
     symbols = [symbols] if isinstance(symbols, str) else symbols
     return watchlist if symbols is None else watchlist.where(F.col("symbol").isin(list(symbols)))
 

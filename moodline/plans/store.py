@@ -41,6 +41,13 @@ def _exists_any(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """``path``, made unless it exists, so that a stream can read it before anything is in it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    return path
+
+
 def as_stored(results: DataFrame, display_zone: str = times.DISPLAY_ZONE) -> DataFrame:
     """Result rows in stored form: display wall clock ``timegen`` and the write time."""
     return results.select(

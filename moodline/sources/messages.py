@@ -8,6 +8,8 @@ and needs the Kafka connector on the class path.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,3 +45,35 @@ def read_topic(spark: SparkSession, options: dict[str, str]) -> DataFrame:
         "offset",
         "timestamp",
     )
+
+
+class Topic(NamedTuple):
+    """Where streams publish and read messages: a folder of files, or a topic of a message broker.
+
+    ``options`` go to Spark's reader and writer of ``fmt``: ``path`` for files; for ``kafka``
+    the servers, ``topic`` to write to and ``subscribe`` to read from.
+    """
+
+    fmt: str
+    options: dict[str, str]
+
+    @classmethod
+    def folder(cls, path: str, fmt: str = "parquet") -> Topic:
+        return cls(fmt, {"path": path})
+
+    def sink(self, writer):
+        """Publish a stream of ``(key, value, seq)``. Files of a batch count once, also when the batch is repeated.
+
+        A broker may get a repeated batch twice; readers keep one quote for each symbol and time.
+        """
+        return writer.format(self.fmt).options(**self.options)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The topic as a stream with the columns of the quote message table; in files, ``seq`` is the offset."""
+        if self.fmt == "kafka":
+            raw = spark.readStream.format("kafka").options(**{"startingOffsets": "earliest", **self.options}).load()
+            text = {c: F.col(c).cast("string") for c in ("key", "value")}
+            return raw.withColumns(text).select("key", "value", "topic", "partition", "offset", "timestamp")
+        files = spark.readStream.format(self.fmt).schema(MESSAGES).options(**self.options).load()
+        own = F.lit(self.options["path"]).alias("topic"), F.lit(0).alias("partition"), F.col("seq").alias("offset")
+        return files.select("key", "value", *own, F.lit(None).cast("timestamp").alias("timestamp"))
