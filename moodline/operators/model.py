@@ -12,6 +12,7 @@ loaded once per job, and MLlib ships its coefficients to the executors.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -28,7 +29,12 @@ NEGATION_WORDS = ("not", "no", "never", "hardly", "nothing", "none", "cannot", "
 NEGATED_WORD = r"(?<![a-z0-9])(" + "|".join(NEGATION_WORDS) + r")[^a-z0-9]+([a-z0-9]+)"
 
 
-def build_pipeline(max_iter: int = 50, reg: float = 0.1) -> Pipeline:
+# Regularization of the settings that cross-validation compares, the first being the default.
+SETTINGS = (0.1, 0.03, 0.3)
+FOLDS = 5
+
+
+def build_pipeline(max_iter: int = 50, reg: float = SETTINGS[0]) -> Pipeline:
     marked = SQLTransformer(
         statement=f"SELECT *, regexp_replace(lower(text), '{NEGATED_WORD}', '$1 not$2') AS marked_text FROM __THIS__"
     )
@@ -60,14 +66,58 @@ def labelled_rows(posts: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def train(posts: DataFrame, labels: DataFrame, cutoff: str, path: str) -> TrainedModel:
-    """Fit on labels of posts written before ``cutoff``, test on the rest, save to ``path``."""
+def training_rows(posts: DataFrame, labels: DataFrame, cutoff: str) -> DataFrame:
+    """``post_id, text, label`` for labels of posts written before ``cutoff`` whose first delivery has a usable text."""
+    known = labels.where(F.col("label").between(0, 4)).select("post_id", F.col("label").cast("double").alias("label"))
+    first = posts.join(known.select("post_id"), "post_id", "left_semi").groupBy("post_id")
+    first = first.agg(F.min_by(F.struct("created_at", "text"), "received_at").alias("p")).select("post_id", "p.*")
+    usable = first.where((F.col("created_at") < F.to_timestamp(F.lit(cutoff))) & tx.reject_reason(F.col("text")).isNull())
+    return known.join(usable, "post_id").select("post_id", "text", "label")
+
+
+def cross_validate(rows: DataFrame, settings: tuple[float, ...] = SETTINGS, folds: int = FOLDS) -> list[dict]:
+    """Fit each setting on all folds but one and count its hits in that one; one row for each pair of them.
+
+    The setting with the most hits is ``chosen``, of equal ones the first. A fold's rows are predicted by none if no others are left.
+    """
+    *features, _ = build_pipeline().getStages()
+    dealt = Pipeline(stages=features).fit(rows).transform(rows).select("label", "features", F.pmod("post_id", F.lit(folds)).cast("int").alias("fold"))
+    dealt = dealt.persist()
+    sizes = {r.fold: r["count"] for r in dealt.groupBy("fold").count().collect()}
+
+    def hits(pair: tuple[int, int]) -> int:
+        setting, fold = pair
+        if not sizes.get(fold) or sum(sizes.values()) == sizes[fold]:
+            return 0
+        fitted = build_pipeline(reg=settings[setting]).getStages()[-1].fit(dealt.where(F.col("fold") != fold))
+        return fitted.transform(dealt.where(F.col("fold") == fold)).where("prediction = label").count()
+
+    pairs = [(s, f) for s in range(len(settings)) for f in range(folds)]
+    try:
+        with ThreadPool(folds) as pool:  # fits are Spark jobs that run beside each other
+            correct = dict(zip(pairs, pool.map(hits, pairs)))
+    finally:
+        dealt.unpersist()
+    best = max(range(len(settings)), key=lambda s: (sum(correct[s, f] for f in range(folds)), -s))
+    total = sum(sizes.values())
+    return [
+        {"setting": s + 1, "fold": f, "n_train": total - sizes.get(f, 0), "n_test": sizes.get(f, 0), "n_correct": correct[s, f], "chosen": s == best}
+        for s, f in pairs
+    ]
+
+
+def train(posts: DataFrame, labels: DataFrame, cutoff: str, path: str, reg: float = SETTINGS[0]) -> TrainedModel:
+    """Fit on labels of posts written before ``cutoff``, test on the rest, save to ``path``.
+
+    Without labels to fit on, the model finds every post neutral.
+    """
     rows = labelled_rows(posts, labels)
     c = F.to_timestamp(F.lit(cutoff))
     train_rows = rows.where(F.col("created_at") < c).persist()
     test_rows = rows.where(F.col("created_at") >= c).persist()
-    model = build_pipeline().fit(train_rows)
-    model.write().overwrite().save(path)
+    neutral = train_rows.sparkSession.range(1).select(F.lit("").alias("text"), F.lit(2.0).alias("label"))
+    model = build_pipeline(reg=reg).fit(neutral if train_rows.isEmpty() else train_rows)
+    model.save(path)
     stats = (
         model.transform(test_rows)
         .agg(

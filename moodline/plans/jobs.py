@@ -472,10 +472,9 @@ def model_test_report(spark: SparkSession, data_dir: str, cutoff: str = MODEL_CU
 # --- the trained model -----------------------------------------------------------------------
 
 
-def train_sentiment_model(spark: SparkSession, data_dir: str, model_path: str | None = None, cutoff: str = MODEL_CUTOFF) -> DataFrame:
-    """Fit, save and report the model; classify every usable English post with it."""
-    path = model_path or shared_dir(spark, "sentiment_model")
-    trained = model.train(src.scan_posts(spark, data_dir), src.scan_sentiment_labels(spark, data_dir), cutoff, path + "/model")
+def _save_model(spark: SparkSession, data_dir: str, path: str, cutoff: str, reg: float = model.SETTINGS[0]) -> model.TrainedModel:
+    """Fit a model and write it and its test figures below ``path``."""
+    trained = model.train(src.scan_posts(spark, data_dir), src.scan_sentiment_labels(spark, data_dir), cutoff, path + "/model", reg)
     report = {
         "test_accuracy": trained.test_accuracy,
         "majority_share": trained.majority_share,
@@ -483,16 +482,43 @@ def train_sentiment_model(spark: SparkSession, data_dir: str, model_path: str |
         "n_test": trained.n_test,
     }
     log.info("sentiment model at %s: %s", path, json.dumps(report))
-    spark.createDataFrame([report]).coalesce(1).write.mode("overwrite").json(path + "/metrics")
+    figures = spark.createDataFrame([report], "test_accuracy double, majority_share double, n_train long, n_test long")
+    figures.coalesce(1).write.json(path + "/metrics")
+    return trained
+
+
+def train_sentiment_model(spark: SparkSession, data_dir: str, model_path: str | None = None, cutoff: str = MODEL_CUTOFF) -> DataFrame:
+    """Fit, save and report the model; classify every usable English post with it.
+
+    Without a path the model goes beside earlier ones of these tables, where :func:`score_with_model` finds the newest.
+    """
+    path = model_path or store.new_version(spark, "sentiment-models", data_dir)
+    trained = _save_model(spark, data_dir, path, cutoff)
     return model.classify(trained.model, src.scan_posts(spark, data_dir))
 
 
+def tune_sentiment_model(spark: SparkSession, data_dir: str, model_path: str | None = None, cutoff: str = MODEL_CUTOFF) -> DataFrame:
+    """Compare the model's settings by cross-validation on the training labels, and save a model with the best one.
+
+    Returns the hits of each setting in each fold. Labels of posts from ``cutoff`` on play no part in the choice.
+    """
+    rows = model.training_rows(src.scan_posts(spark, data_dir), src.scan_sentiment_labels(spark, data_dir), cutoff)
+    found = model.cross_validate(rows)
+    best = next(r["setting"] for r in found if r["chosen"])
+    _save_model(spark, data_dir, model_path or shared_dir(spark, "tuned_sentiment_model"), cutoff, model.SETTINGS[best - 1])
+    return spark.createDataFrame(found, "setting int, fold int, n_train long, n_test long, n_correct long, chosen boolean")
+
+
 def score_with_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Classify every usable English post with a saved model (trained first when no path is given)."""
-    if model_path is None:
-        model_path = shared_dir(spark, "sentiment_model")
-        model.train(src.scan_posts(spark, data_dir), src.scan_sentiment_labels(spark, data_dir), MODEL_CUTOFF, model_path + "/model")
-    return model.classify(model.load(model_path + "/model"), src.scan_posts(spark, data_dir))
+    """Classify every usable English post with a saved model.
+
+    Without a path it is the newest that :func:`train_sentiment_model` saved for these tables; only where there is
+    none yet, one is trained and saved.
+    """
+    path = model_path or store.newest_version(spark, "sentiment-models", data_dir, "metrics/_SUCCESS")
+    if path is None:
+        return train_sentiment_model(spark, data_dir)
+    return model.classify(model.load(path + "/model"), src.scan_posts(spark, data_dir))
 
 
 def model_interval_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None, interval_min: int = 60) -> DataFrame:

@@ -12,6 +12,9 @@ be plugged in by passing another ``writer`` to the jobs.
 
 from __future__ import annotations
 
+import time
+import zlib
+
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +51,23 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def _versions(spark: SparkSession, kind: str, data_dir: str) -> str:
+    return f"{checkpoint_root(spark).rstrip('/')}/moodline/{kind}/{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+
+
+def new_version(spark: SparkSession, kind: str, data_dir: str) -> str:
+    """A new folder for something made of the tables in ``data_dir``; later ones have greater names."""
+    return f"{_versions(spark, kind, data_dir)}/{time.time_ns():020d}"
+
+
+def newest_version(spark: SparkSession, kind: str, data_dir: str, mark: str) -> str | None:
+    """The last folder of :func:`new_version` that holds the file ``mark``, written when it was complete."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_versions(spark, kind, data_dir)}/*/{mark}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    names = sorted(f.getPath().toString() for f in found or ())
+    return names[-1].removesuffix("/" + mark) if names else None
+
+
 def as_stored(results: DataFrame, display_zone: str = times.DISPLAY_ZONE) -> DataFrame:
     """Result rows in stored form: display wall clock ``timegen`` and the write time."""
     return results.select(

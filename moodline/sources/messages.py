@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,14 +20,23 @@ MESSAGES = T.StructType(
 
 
 def write_messages(produced: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
-    """Publish ``(key, value, seq)`` rows keyed by symbol."""
+    """Publish ``(key, value, seq)`` rows keyed by symbol.
+
+    A folder is read back and compared with what was sent; a difference is an error.
+    """
     rows = produced.select("key", "value", "seq")
     if fmt == "kafka":
         rows.select("key", "value").write.format("kafka").options(**(options or {})).save()
         return
     # Range partitioning on (key, seq) keeps a key's messages contiguous and in
     # seq order across files while splitting a busy key over several tasks.
-    rows.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq").write.mode("overwrite").format(fmt).save(path)
+    ordered = rows.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
+    digest = F.count("*").alias("n"), F.sum(F.xxhash64("key", "value", "seq").cast("decimal(38,0)")).alias("hashes")
+    sent = Observation()
+    ordered.observe(sent, *digest).write.format(fmt).save(path)
+    landed = read_messages(produced.sparkSession, path, fmt).agg(*digest).head().asDict()
+    if sent.get != landed:
+        raise RuntimeError(f"messages in {path} are not those that were sent: {landed}, sent {sent.get}")
 
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

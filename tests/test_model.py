@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from landed_tables import scale_dir
 from moodline.operators import model
+from moodline.plans import jobs
 from moodline.sources import tables as src
 
 CUTOFF = "2026-10-26 00:00:00"
@@ -81,3 +82,35 @@ def test_report_without_test_labels_has_five_rows(spark, trained):
     no_labels = src.scan_sentiment_labels(spark, folder).limit(0)
     rows = model.test_report(t.model, src.scan_posts(spark, folder), no_labels, CUTOFF).collect()
     assert len(rows) == 5 and all(r.n_labels == 0 and r.recall is None and r.accuracy is None for r in rows)
+
+
+def test_saved_model_is_used_and_never_trained_again(spark, monkeypatch):
+    folder = scale_dir("sf0.01")
+    first = {(r.post_id, r["class"]) for r in jobs.train_sentiment_model(spark, folder).collect()}
+
+    def fail(*args, **kwargs):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(model, "train", fail)
+    assert {(r.post_id, r["class"]) for r in jobs.score_with_model(spark, folder).collect()} == first
+
+
+def test_tuning_uses_each_training_label_once_as_test(spark):
+    folder = scale_dir("sf0.01")
+    rows = jobs.tune_sentiment_model(spark, folder).collect()
+    labels = model.training_rows(src.scan_posts(spark, folder), src.scan_sentiment_labels(spark, folder), CUTOFF).count()
+    assert [(r.setting, r.fold) for r in rows] == [(s, f) for s in (1, 2, 3) for f in range(5)]
+    hits = {s: sum(r.n_correct for r in rows if r.setting == s) for s in (1, 2, 3)}
+    for r in rows:
+        assert r.n_train + r.n_test == labels and 0 <= r.n_correct <= r.n_test
+        assert r.chosen == (r.setting == min(hits, key=lambda s: (-hits[s], s)))
+    assert all(sum(r.n_test for r in rows if r.setting == s) == labels for s in hits)
+
+
+def test_without_labels_every_post_is_neutral(spark):
+    folder = scale_dir("sf0.01")
+    posts, labels = src.scan_posts(spark, folder), src.scan_sentiment_labels(spark, folder).limit(0)
+    trained = model.train(posts, labels, CUTOFF, os.path.join(tempfile.mkdtemp(prefix="model-"), "model"))
+    assert {r["class"] for r in model.classify(trained.model, posts).select("class").distinct().collect()} == {2}
+    rows = model.cross_validate(model.training_rows(posts, labels, CUTOFF))
+    assert len(rows) == 15 and not any(r["n_correct"] or r["n_test"] for r in rows)

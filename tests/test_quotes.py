@@ -130,3 +130,29 @@ def test_infinite_prices_are_unreadable_and_large_ones_have_no_exponent(spark):
     numbers = spark.createDataFrame([(12345678.5,), (1e7,), (260.95,), (260.0,), (0.0001,), (100.0,)], "x double")
     texts = [r[0] for r in numbers.select(quotes.number_text(F.col("x"))).collect()]
     assert texts == ["12345678.5", "10000000", "260.95", "260", "0.0001", "100"]
+
+
+def test_only_one_whole_json_value_is_usable(spark):
+    """Made-up response bodies: repeated keys are valid JSON, anything behind the value is not."""
+    bar = '{"4. close": "1.5"}'
+    series = lambda bars: '{"Time Series (5min)": ' + bars + "}"
+    good = series('{"2026-10-20 10:00:00": ' + bar + "}")
+    cases = {
+        good: None,
+        f" \n{good}\t": None,
+        series('{"2026-10-20 10:00:00": {}, "2026-10-20 10:00:00": ' + bar + "}"): None,
+        good + " tail": "not_json",
+        good + "]": "not_json",
+        good + "}": "not_json",
+        good + ", 1": "not_json",
+        f"{good} {good}": "not_json",
+        good + "], [1": "not_json",
+        "": "not_json",
+        "0": "no_series",
+        "null": "no_series",
+        series("{}"): "empty_series",
+    }
+    rows = [("KVX", k, "A", 5, body) for k, body in enumerate(cases)]
+    raw = spark.createDataFrame(rows, "symbol string, seq long, feed string, interval_min int, body string").withColumn("fetched_at", F.current_timestamp())
+    found = {r.seq: r.reject_reason for r in payloads.validate_payloads(raw).collect()}
+    assert [found[k] for k in range(len(cases))] == list(cases.values())
