@@ -28,7 +28,7 @@ def _anchor_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _anchor_hits(documents: DataFrame, block: int, buckets: int) -> DataFrame:
-    """For each document the keys of rolling windows that equal an anchor of another one, or that hold such an anchor."""
+    """Answers for each document: the keys of rolling windows that equal an anchor of another one, or that hold such an anchor."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -62,7 +62,7 @@ def _anchor_hits(documents: DataFrame, block: int, buckets: int) -> DataFrame:
 
 
 def _repeated_windows(documents: DataFrame, hits: DataFrame, window: int, block: int, buckets: int) -> DataFrame:
-    """For each document the hashes of its windows that stand in a document with a smaller id."""
+    """Answers for each document: the hashes of its windows that stand in a document with a smaller id."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -92,7 +92,7 @@ def _repeated_windows(documents: DataFrame, hits: DataFrame, window: int, block:
             docs, hashes = docs[later], hashes[later]
         return hashed.answers(docs, hashes, buckets)
 
-    near = documents.select("doc_id", "text").join(hashed.by_document(hits), "doc_id")
+    near = documents.select("doc_id", "text").join(hits, "doc_id")
     return near.mapInArrow(extend, hashed.SCHEMA).groupBy("bucket").applyInArrow(meet, hashed.SCHEMA)
 
 
@@ -123,8 +123,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep: tuple
     block = (window + 1) // 2
     buckets = hashed.bucket_count(documents)
     tables = Scratch(documents.sparkSession)
-    hits = tables.write(_anchor_hits(documents, block, buckets), "anchor-hits")
-    repeated = tables.write(_repeated_windows(documents, hits, window, block, buckets), "repeats")
+    hits = tables.write(hashed.by_document(_anchor_hits(documents, block, buckets)), "anchor-hits")
+    repeated = tables.write(hashed.by_document(_repeated_windows(documents, hits, window, block, buckets)), "repeats")
     tables.drop("anchor-hits")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,6 +159,6 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep: tuple
             )
 
     judged = documents.select(*dict.fromkeys(["doc_id", *keep, "text"]))
-    judged = judged.join(hashed.by_document(repeated), "doc_id", "left")
+    judged = judged.join(repeated, "doc_id", "left")
     schema = documents.select(*keep).schema.add("text", "string").add("n_words", "long").add("n_removed", "long")
     return judged.mapInArrow(cut, schema)
