@@ -15,13 +15,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from moodline.plans import insights
 from moodline.plans import jobs as batch_jobs
 from moodline.streaming import jobs as stream_jobs
 
 
 def _registry() -> dict:
     found = {}
-    for module in (batch_jobs, stream_jobs):
+    for module in (batch_jobs, insights, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)

@@ -59,6 +59,10 @@ def reject_reason(text: Column) -> Column:
     )
 
 
+def add_up(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, n: total + n)
+
+
 def clamp_class(total: Column) -> Column:
     return F.greatest(F.lit(MIN_CLASS), F.least(F.lit(MAX_CLASS), total + F.lit(NEUTRAL_CLASS)))
 
@@ -98,10 +102,8 @@ class Lexicon:
             expr = F.when(cond, F.lit(w)) if expr is None else expr.when(cond, F.lit(w))
         return F.lit(0) if expr is None else expr.otherwise(F.lit(0))
 
-    def token_sum(self, token_array: Column) -> Column:
-        """Sum of token weights, each negated when the token before it is a negator."""
-        if not self.weights:
-            return F.lit(0)
+    def signed_weights(self, token_array: Column) -> Column:
+        """Weight of each token, negated when the token before it is a negator."""
         negators = list(self.negators)
 
         def signed(token: Column, i: Column) -> Column:
@@ -111,7 +113,11 @@ class Lexicon:
             prev_is_negator = (i > 0) & F.coalesce(F.try_element_at(token_array, i).isin(negators), F.lit(False))
             return F.when(prev_is_negator, -w).otherwise(w)
 
-        return F.aggregate(F.transform(token_array, signed), F.lit(0), lambda acc, w: acc + w)
+        return F.transform(token_array, signed)
+
+    def token_sum(self, token_array: Column) -> Column:
+        """Sum of the signed weights of all tokens."""
+        return add_up(self.signed_weights(token_array)) if self.weights else F.lit(0)
 
     def sentence_class(self, sentence: Column) -> Column:
         """Class 0-4 of one sentence: 2 plus its token weight sum, clamped.

@@ -85,6 +85,20 @@ def post_facts(posts: DataFrame, lexicon: DataFrame, watchlist: DataFrame, lang:
     )
 
 
+def delivered_facts(scored: DataFrame, watchlist: DataFrame, *keep: str, lang: str = "en") -> DataFrame:
+    """One row per counted ``(post_id, symbol)``, each post as in its first delivery in ``lang`` that has a sentence.
+
+    ``scored`` has deliveries as ``scored_rows`` gives them. Nothing is filled in from other deliveries, so the rows
+    are those that the post streams count. Columns: post_id, created_at, received_at, class, ``keep``, symbol.
+    """
+    columns = ["created_at", "received_at", "class", *keep]
+    tokens = _kept_tokens(F.col("text"), symbol_token_set(watchlist)).alias("toks")
+    counted = scored.where((F.col("lang") == F.lit(lang)) & F.col("class").isNotNull())
+    first = counted.groupBy("post_id").agg(F.min_by(F.struct(*columns, tokens), "received_at").alias("r"))
+    exploded = first.select("post_id", *[f"r.{c}" for c in columns], F.explode("r.toks").alias("token"))
+    return exploded.join(keyword_tokens(watchlist), "token").select("post_id", *columns, "symbol")
+
+
 def _interval_aggs():
     return [
         F.avg("class").alias("avg_sentiment"),

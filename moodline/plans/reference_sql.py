@@ -622,7 +622,76 @@ FROM words w JOIN sentiment_labels l ON l.post_id = w.post_id AND l.label IS NOT
 LEFT JOIN lex x ON x.term = w.tok
 GROUP BY w.tok"""
 
+# Counted posts as the streams take them: each post as in its first English delivery with a sentence.
+_FIRST_DELIVERIES = """
+posts_once AS (
+  SELECT post_id, arg_min(created_at, received_at) AS created_at, min(received_at) AS received_at, 'en' AS lang,
+         arg_min(coalesce(is_retweet, false), received_at) AS is_retweet, arg_min(text, received_at) AS text
+  FROM posts
+  WHERE lang = 'en' AND text IS NOT NULL AND NOT (text = '' OR regexp_matches(text, '^[ \\t\\r\\n]*\\z'))
+  GROUP BY post_id
+)"""
+_DELIVERED = _FACTS.replace(_POSTS_ONCE, _FIRST_DELIVERIES)
+
+SENTIMENT_DRIVERS = "WITH " + _DELIVERED + """,
+signed AS (
+  SELECT t.post_id, t.tok, CASE WHEN coalesce(n.is_negator, false) THEN -l.weight ELSE l.weight END AS weight
+  FROM toks t
+  JOIN lex l ON l.term = t.tok AND l.weight <> 0
+  LEFT JOIN toks p ON p.post_id = t.post_id AND p.i = t.i - 1
+  LEFT JOIN lex n ON n.term = p.tok
+),
+used AS (SELECT post_id, tok, sum(weight) AS weight FROM signed GROUP BY post_id, tok),
+pulls AS (
+  SELECT u.post_id, u.tok, s.class - greatest(0, least(4, 2 + w.total - u.weight)) AS pull
+  FROM used u JOIN weights w USING (post_id) JOIN scored s USING (post_id)
+),
+days AS (
+  SELECT symbol, CAST(created_at AS DATE) AS day, avg(class) AS avg_sentiment, count(*) AS n FROM facts GROUP BY ALL
+)
+SELECT f.symbol, d.day, p.tok AS word, count(*) AS n_posts, any_value(d.avg_sentiment) AS avg_sentiment,
+       CAST(sum(p.pull) AS DOUBLE) / any_value(d.n) AS effect
+FROM facts f
+JOIN days d ON d.symbol = f.symbol AND d.day = CAST(f.created_at AS DATE)
+JOIN pulls p ON p.post_id = f.post_id
+GROUP BY f.symbol, d.day, p.tok"""
+
+RESULTS_AS_KNOWN = "WITH " + _DELIVERED + "," + _MESSAGES + f""",
+arrived AS (SELECT f.*, p.received_at, {_bucket('t_us', 5)} AS bucket_start FROM facts f JOIN posts_once p USING (post_id)),
+means AS (
+  SELECT symbol, bucket_start, bucket_start + INTERVAL 6 MINUTE AS known_at, avg(class) AS avg_sentiment, count(*) AS n_posts,
+         avg(class) FILTER (WHERE received_at <= bucket_start + INTERVAL 6 MINUTE) AS known_avg_sentiment,
+         count(*) FILTER (WHERE received_at <= bucket_start + INTERVAL 6 MINUTE) AS known_n_posts
+  FROM arrived GROUP BY symbol, bucket_start
+),
+early AS (
+  SELECT symbol, quote_ts, arg_max(close, ("timestamp", "offset", "partition")) AS close
+  FROM msg_valid WHERE "timestamp" <= quote_ts + INTERVAL 6 MINUTE GROUP BY symbol, quote_ts
+)
+SELECT m.symbol, m.bucket_start, m.known_at, e.close AS known_close, d.close, m.known_avg_sentiment, m.avg_sentiment,
+       m.known_n_posts, m.n_posts
+FROM means m
+JOIN decoded d ON d.symbol = m.symbol AND d.quote_ts = m.bucket_start
+LEFT JOIN early e ON e.symbol = m.symbol AND e.quote_ts = m.bucket_start"""
+
+MOOD_SHIFT_ALERTS = "WITH " + _DELIVERED + ",\nmeans AS (" + _interval_sentiment(60) + """
+),
+usual AS (
+  SELECT m.symbol, m.bucket_start, avg(f.class) AS mean, count(f.class) AS n, stddev_pop(f.class) AS s,
+         count(DISTINCT f.class) > 1 AS differ
+  FROM means m
+  LEFT JOIN facts f ON f.symbol = m.symbol AND f.created_at < m.bucket_start AND f.created_at >= m.bucket_start - INTERVAL 168 HOUR
+  GROUP BY m.symbol, m.bucket_start
+),
+shifts AS (
+  SELECT m.symbol, m.bucket_start, m.avg_sentiment, m.n_posts, u.mean AS usual_sentiment, u.n AS n_usual,
+         CASE WHEN u.differ THEN (m.avg_sentiment - u.mean) * sqrt(m.n_posts) / u.s END AS shift
+  FROM means m JOIN usual u ON u.symbol = m.symbol AND u.bucket_start = m.bucket_start
+)
+SELECT *, coalesce(abs(shift) >= 3, false) AS alert FROM shifts"""
+
 STREAM_BY_QUERY = {
+    "mood_shift_alerts": MOOD_SHIFT_ALERTS,
     "stream_interval_sentiment": INTERVAL_SENTIMENT,
     "sentiment_price_stream": SENTIMENT_PRICE_BATCH,
     "stream_changed_quotes": CHANGED_QUOTES,
@@ -693,3 +762,8 @@ BY_QUERY = {
     "stale_results": STALE_RESULTS,
     "word_label_report": WORD_LABEL_REPORT,
 }
+
+INSIGHTS_BY_QUERY = {
+    "sentiment_drivers": SENTIMENT_DRIVERS,
+    "results_as_known": RESULTS_AS_KNOWN,
+}

@@ -142,5 +142,29 @@ def merge_by_key(spark: SparkSession, path: str, new: DataFrame, key: list[str],
     )
 
 
+def correct(spark: SparkSession, path: str, changes: DataFrame) -> None:
+    """Give stored rows new ``avg_sentiment, n_posts, last_post_at`` by key; those left with no posts go.
+
+    All other columns stay as stored, and keys without a stored row are ignored. Only dates with a changed row are rewritten.
+    """
+    checkpoint_root(spark)
+    changes = changes.withColumn(PARTITION, F.to_date("bucket_start")).checkpoint(eager=True)
+    measures = ["avg_sentiment", "n_posts", "last_post_at"]
+    new = changes.select(*KEY, F.struct(*measures).alias("new"))
+    marked = on_dates_of(_scan(spark, path), changes, PARTITION).join(new, KEY, "left")
+    touched = marked.where("new is not null").select(PARTITION).distinct()
+    marked = marked.join(touched, PARTITION, "left_semi").checkpoint(eager=True)
+    changed = F.col("new").isNotNull()
+    kept = marked.where(~changed | (F.col("new.n_posts") > 0))
+    values = {c: F.when(changed, F.col(f"new.{c}")).otherwise(F.col(c)) for c in measures}
+    values["written_at"] = F.when(changed, F.current_timestamp()).otherwise(F.col("written_at"))
+    rows = kept.withColumns(values).select(*STORED_COLUMNS, PARTITION)
+    rows.repartition(PARTITION, *KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
+    # A date that has lost all its rows is no part of that write.
+    emptied = marked.select(PARTITION).distinct().join(kept.select(PARTITION), PARTITION, "left_anti")
+    for row in emptied.collect():
+        spark.createDataFrame([], schemas.STORED_SERIES).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION}={row[0]}")
+
+
 def store_path(root: str, name: str = "results") -> str:
     return os.path.join(root, name) if "://" not in root else f"{root.rstrip('/')}/{name}"
