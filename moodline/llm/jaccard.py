@@ -1,7 +1,8 @@
 """Documents whose sets of word runs overlap by a given share, and the groups they form.
 
 All n-grams stand in one global order, frequent ones last. Two linked sets
-share an n-gram among the first of both, which names the candidates. The order
+share several n-grams among the first of both, which names the candidates: a
+passage that documents have in common is too short for that. The order
 is cut into fragments: the overlap of a candidate pair is counted in each
 fragment separately and summed for the pair. Groups of candidates are compared
 with a few members at a time, and only pairs that no links connect yet go on, so
@@ -27,6 +28,8 @@ SIMILARITY_PERCENT = 75
 FREQUENT = 1 << 15
 FRAGMENT_BITS = 3
 AHEAD_STEPS = 1000
+# One shingle of a set in so many is sent beyond the shortest prefix that names all linked pairs.
+EXTRA = 10
 # Members of a group that all others are compared with, for each turn before the pairs that are left. The first turn has
 # the member that shares shingles with the most documents, so few are enough there.
 LEADS = (2, 6, 6)
@@ -105,7 +108,7 @@ def _first_shingles(documents: DataFrame, n: int, percent: int, frequent: np.nda
             copy_of = np.where(sizes == 0, np.arange(len(docs)), copy_of)
             row = {"bucket": [-1], "docs": [docs.tobytes()], "counts": [sizes.astype("<u4").tobytes()], "hashes": [docs[copy_of].tobytes()]}
             yield pa.record_batch(row)
-            leads = sizes - -(-percent * sizes // 100) + 1
+            leads = sizes - -(-percent * sizes // 100) + 1 + sizes // EXTRA
             sent = (np.arange(len(places)) - first[text] < leads[text]) & (copy_of == np.arange(len(docs)))[text]
             # The last byte has the share of the set that stands before the shingle.
             ahead = (np.arange(len(places)) - first[text])[sent] * AHEAD_STEPS // sizes[text[sent]]
@@ -124,8 +127,9 @@ def _members(table: pa.Table) -> pa.Table:
     mixed = (docs.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
     groups = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), runs[:-1]) if len(docs) else mixed
-    inside = np.repeat(several, np.diff(runs))
-    return pa.table({"grp": np.repeat(groups, np.diff(runs))[inside].view(np.int64), "doc": docs[inside], "ahead": ahead[inside]})
+    inside, n = np.repeat(several, np.diff(runs)), np.repeat(np.diff(runs), np.diff(runs))
+    groups = np.repeat(groups, np.diff(runs)).view(np.int64)
+    return pa.table({"grp": groups[inside], "doc": docs[inside], "ahead": ahead[inside], "n": n[inside].astype(np.int64)})
 
 
 def _sizes(first: DataFrame) -> DataFrame:
@@ -179,6 +183,15 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int, tables: Scratc
     return shared.where(100 * F.col("n") >= percent * (F.col("size_a") + F.col("size_b") - F.col("n"))).select("a", "b")
 
 
+def _common_first(size: Column, other: Column, percent: int) -> Column:
+    """How many of their first shingles two linked sets of these sizes have in common at least.
+
+    A common shingle stands behind at most those that its set doesn't share, and linked sets share
+    ``percent / (100 + percent)`` of the sum of their sizes.
+    """
+    return percent / (100 + percent) * (size + other) - (percent / 100 - 1 / EXTRA) * F.greatest(size, other) - 1
+
+
 def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -192,20 +205,27 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
     buckets = hashed.bucket_count(documents)
     first = tables.write(_first_shingles(documents, n, percent, frequent, buckets), "first-shingles")
     sizes = tables.write(_sizes(first), "set-sizes")
-    groups = first.where("bucket >= 0").groupBy("bucket").applyInArrow(_members, "grp long, doc long, ahead long")
-    groups = groups.groupBy("grp", "doc").agg(F.min("ahead").alias("ahead"))
+    groups = first.where("bucket >= 0").groupBy("bucket").applyInArrow(_members, "grp long, doc long, ahead long, n long")
+    groups = groups.groupBy("grp", "doc").agg(F.min("ahead").alias("ahead"), F.max("n").alias("n"), F.count("*").alias("shingles"))
     size = sizes.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"))
     # What a set can share with another at most, when their first common shingle is the one of the group.
     rest = (F.col("size") * (1 - F.col("ahead") / AHEAD_STEPS)).alias("rest")
-    groups = tables.write(groups.join(size, "doc").select("grp", "doc", "size", rest), "groups")
+    # With groups in one order, small ones first, all that a pair has in common lies in its first common group and later ones.
+    onward = F.sum("shingles").over(Window.partitionBy("doc").orderBy(F.desc("n"), F.desc("grp"))).alias("onward")
+    groups = tables.write(groups.join(size, "doc").select("grp", "doc", "size", rest, onward), "groups")
     tables.drop("first-shingles")
     # The largest partner that what is left of a set allows; members that no partner in the group can suit go.
     largest = (100 + percent) / percent * F.col("rest") - F.col("size") + 0.001
-    suits = groups.groupBy("grp").agg(F.max(largest).alias("most"), F.min("size").alias("least"), F.count("*").alias("n"))
+    suits = groups.groupBy("grp").agg(F.max(largest).alias("most"), F.min("size").alias("least"), F.max("size").alias("greatest"))
     groups = groups.join(suits, "grp").where((F.col("size") <= F.col("most")) & (largest >= F.col("least")))
+    # The partners of which a set must share the fewest first shingles are the smallest and the largest possible ones.
+    ends = F.greatest("least", F.col("size") * percent / 100), F.least("greatest", F.col("size") * 100 / percent)
+    fewest = F.least(*[_common_first(F.col("size"), end, percent) for end in ends])
+    groups = groups.where(F.col("onward") >= fewest).select("grp", "doc", "size", "rest", "onward")
+    groups = groups.join(groups.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1"), "grp")
     # The text that others were copied from shares its shingles with the most documents.
     met = F.sum("n").over(Window.partitionBy("doc")).alias("met")
-    groups = groups.select("grp", "doc", "size", "rest", met)
+    groups = groups.select("grp", "doc", "size", "rest", "onward", met)
     groups = tables.write(groups, "candidate-groups")
     tables.drop("groups")
     texts = documents.join(groups.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -217,9 +237,10 @@ def near_duplicates(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int =
     def worth(x: Column, y: Column) -> Column:
         """Not in one component yet, and the sets could overlap enough."""
         most = F.least(x["rest"], y["rest"], x["size"], y["size"])
-        return (x["component"] != y["component"]) & ((100 + percent) * most >= percent * (x["size"] + y["size"]) - 0.001)
+        shared = F.least(x["onward"], y["onward"]) >= _common_first(x["size"], y["size"], percent)
+        return (x["component"] != y["component"]) & shared & ((100 + percent) * most >= percent * (x["size"] + y["size"]) - 0.001)
 
-    member = ("doc", "size", "rest", "component")
+    member = ("doc", "size", "rest", "onward", "component")
     for turn, leads in enumerate((*LEADS, 0)):
         # Groups that still have members of several components.
         placed = groups.join(components.withColumnRenamed("node", "doc"), "doc", "left")
