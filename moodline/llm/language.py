@@ -26,6 +26,9 @@ SWITCH_PENALTY = 12.0
 UNDETERMINED = "und"
 GRAM_BITS = 16
 GRAM_BYTES = (2, 4)
+# Text that is labelled at a time and, within it, scored at a time: every byte has a score for each language.
+LABEL_BYTES = 4 << 20
+SCORE_BYTES = 1 << 18
 LETTER = regex.compile(r"\p{L}")
 # First code points of blocks by script: everything from one bound to the next is one script.
 SCRIPTS = {
@@ -178,10 +181,10 @@ def identify(documents: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_i
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text", LABEL_BYTES):
             texts = batch["text"].to_pylist()
-            if model.languages and len(texts):
-                parts = [_word_scores(s["text"], model) for s in slices(iter([batch]), "text")]
+            if model.languages:
+                parts = [_word_scores(s["text"], model) for s in slices(iter([batch]), "text", SCORE_BYTES)]
                 scores, sizes = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
                 counts = np.concatenate([np.diff(p[2]) for p in parts])
                 first = np.concatenate([[0], np.cumsum(counts)])
