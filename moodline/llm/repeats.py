@@ -2,8 +2,9 @@
 
 Non-overlapping blocks of words of every document are the anchors, and every
 rolling window of the same size is looked up among them. A run of ``window``
-words always holds one whole anchor, so a repeat is never missed. Only around
-hits are full windows compared, which extends each hit to the whole repeat.
+words always holds one whole anchor, and the windows of a document that repeats
+the run find it there, so a repeat is never missed. Only around anchors that were
+found are full windows compared, which extends each hit to the whole repeat.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def _anchor_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _anchor_hits(documents: DataFrame, block: int, buckets: int) -> DataFrame:
-    """Answers for each document: the keys of rolling windows that equal an anchor of another one, or that hold such an anchor."""
+    """Answers for each document: the keys of its anchors that equal a rolling window of another one."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -37,13 +38,14 @@ def _anchor_hits(documents: DataFrame, block: int, buckets: int) -> DataFrame:
             text = words.text[at]
             docs, keys = np.asarray(batch["doc_id"].fill_null(-1))[text], _anchor_keys(hashes, buckets)
             order, runs, several = hashed.equal_runs(keys, docs)
-            anchor = np.logical_or.reduceat(((at - words.first[text]) % block == 0)[order], runs[:-1]) if len(at) else several
+            own = (at - words.first[text]) % block == 0
+            anchor = np.logical_or.reduceat(own[order], runs[:-1]) if len(at) else several
             first = order[runs[:-1]]
             # One entry of each key goes on, in the order of documents.
             sent = np.argsort(first)
             low = (keys[first[sent]] & np.uint64(0xFFFFFFFF)).astype("<u4") | anchor[sent].astype("<u4")
             yield hashed.deal(keys[first[sent]] >> np.uint64(32), docs[first[sent]], low)
-            local = np.sort(order[np.repeat(several, np.diff(runs))])
+            local = np.sort(order[np.repeat(several, np.diff(runs)) & own[order]])
             if len(local):
                 yield hashed.deal(buckets + keys[local] % np.uint64(buckets), docs[local], keys[local].astype("<u8"))
 
@@ -53,23 +55,24 @@ def _anchor_hits(documents: DataFrame, block: int, buckets: int) -> DataFrame:
             return hashed.answers(*hashed.dealt(table, "<u8"), buckets)
         docs, low = hashed.dealt(table, "<u4")
         order, runs, several = hashed.equal_runs(low >> 1, docs)
-        hit = several & (np.bitwise_or.reduceat(low[order], runs[:-1]) & 1 == 1)
-        found = order[np.repeat(hit, np.diff(runs))]
+        found = order[np.repeat(several, np.diff(runs)) & (low[order] & 1 == 1)]
         return hashed.answers(docs[found], np.uint64(bucket) << np.uint64(32) | low[found] & np.uint64(0xFFFFFFFE), buckets)
 
     sent = documents.select("doc_id", "text").mapInArrow(look_up, hashed.SCHEMA)
     return sent.groupBy("bucket").applyInArrow(meet, hashed.SCHEMA)
 
 
-def _repeated_windows(documents: DataFrame, hits: DataFrame, window: int, block: int, buckets: int) -> DataFrame:
-    """Answers for each document: the hashes of its windows that stand in a document with a smaller id."""
+def _windows_at_hits(documents: DataFrame, hits: DataFrame, window: int, block: int, buckets: int) -> DataFrame:
+    """The hashes of all windows that hold an anchor found elsewhere, dealt to buckets."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch["text"])
             word_hashes = hash_words(words)
             hashes, at = hash_shingles(word_hashes, words.first, block)
-            hit = hashed.is_answer(words.text[at], _anchor_keys(hashes, buckets), batch["hashes"].to_pylist())
+            anchor = (at - words.first[words.text[at]]) % block == 0
+            at = at[anchor]
+            hit = hashed.is_answer(words.text[at], _anchor_keys(hashes[anchor], buckets), batch["hashes"].to_pylist())
             before = np.zeros(len(word_hashes) + 1, np.int64)
             before[at[hit] + 1] = 1
             before = np.cumsum(before)
@@ -84,6 +87,13 @@ def _repeated_windows(documents: DataFrame, hits: DataFrame, window: int, block:
             if len(later):
                 yield hashed.deal(buckets + hashes[later] % np.uint64(buckets), docs[later], hashes[later].astype("<u8"))
 
+    near = documents.select("doc_id", "text").join(hits, "doc_id")
+    return near.mapInArrow(extend, hashed.SCHEMA)
+
+
+def _repeated_windows(windows: DataFrame, buckets: int) -> DataFrame:
+    """Answers for each document: the hashes of its windows that stand in a document with a smaller id."""
+
     def meet(table: pa.Table) -> pa.Table:
         docs, hashes = hashed.dealt(table, "<u8")
         if table["bucket"][0].as_py() < buckets:
@@ -92,8 +102,7 @@ def _repeated_windows(documents: DataFrame, hits: DataFrame, window: int, block:
             docs, hashes = docs[later], hashes[later]
         return hashed.answers(docs, hashes, buckets)
 
-    near = documents.select("doc_id", "text").join(hits, "doc_id")
-    return near.mapInArrow(extend, hashed.SCHEMA).groupBy("bucket").applyInArrow(meet, hashed.SCHEMA)
+    return windows.groupBy("bucket").applyInArrow(meet, hashed.SCHEMA)
 
 
 def _cut_words(text: bytes, start: np.ndarray, end: np.ndarray, stays: np.ndarray) -> bytes:
@@ -124,8 +133,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep: tuple
     buckets = hashed.bucket_count(documents)
     tables = Scratch(documents.sparkSession)
     hits = tables.write(hashed.by_document(_anchor_hits(documents, block, buckets)), "anchor-hits")
-    repeated = tables.write(hashed.by_document(_repeated_windows(documents, hits, window, block, buckets)), "repeats")
+    # Written before they meet, so that the shuffled texts are gone by then.
+    windows = tables.write(_windows_at_hits(documents, hits, window, block, buckets), "windows")
     tables.drop("anchor-hits")
+    repeated = tables.write(hashed.by_document(_repeated_windows(windows, buckets)), "repeats")
+    tables.drop("windows")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
