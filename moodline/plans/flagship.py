@@ -197,9 +197,11 @@ def sentiment_price_correlation(results: DataFrame, interval_min: int = 60, mark
     pairs = results.join(later, ["symbol", "bucket_start"]).where((F.col("close") > 0) & F.col("next_close").isNotNull())
     ret = (F.col("next_close") - F.col("close")) / F.col("close")
     day = F.to_date(F.from_utc_timestamp(F.col("bucket_start"), market_zone)).alias("trade_date")
+    # F.corr fails on a constant series in ANSI mode.
+    spread = F.stddev_pop("avg_sentiment") * F.stddev_pop(ret)
     return pairs.groupBy("symbol", day).agg(
         F.count(F.lit(1)).alias("n_pairs"),
-        F.corr("avg_sentiment", ret).alias("corr"),
+        F.try_divide(F.covar_pop("avg_sentiment", ret), spread).alias("corr"),
         F.avg("avg_sentiment").alias("mean_sentiment"),
         F.avg(ret).alias("mean_return"),
     )

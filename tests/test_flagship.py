@@ -98,3 +98,12 @@ def test_flagship_plan_pushes_filters_prunes_columns_and_aggregates_partially(sp
     assert "author_id" not in formatted and "topic" not in formatted
     assert "partial_avg" in plan and "partial_max_by" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_correlation_of_a_constant_series_is_null(spark):
+    rows = [("TSLA", at(14 + k, 0), 10.0 + k * k, 2.0, 1, at(14 + k, 0)) for k in range(4)]
+    rows += [("AAPL", at(14 + k, 0), close, mood, 1, at(14 + k, 0)) for k, (close, mood) in enumerate([(10.0, 1.0), (11.0, 3.0), (22.0, 0.0), (22.0, 0.0)])]
+    results = spark.createDataFrame(rows, "symbol string, bucket_start timestamp, close double, avg_sentiment double, n_posts long, last_post_at timestamp")
+    found = {r.symbol: (r.n_pairs, r.corr) for r in flagship.sentiment_price_correlation(results).collect()}
+    # Moods 1, 3, 0 beside returns 0.1, 1, 0.
+    assert found == {"TSLA": (3, None), "AAPL": (3, pytest.approx(0.971, abs=1e-3))}
