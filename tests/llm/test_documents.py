@@ -128,7 +128,8 @@ def test_digest_of_kept_words_ignores_white_space(spark, documents, tmp_path):
     assert found == {i: hashlib.sha256(t).hexdigest() for i, t in texts.items()}
 
 
-def test_near_duplicates_equal_brute_force(documents, rows):
+def duplicate_groups(rows) -> dict[int, tuple[int, int]]:
+    """Set size and group of every document, from comparing all pairs."""
     sets = {}
     for i, t in rows:
         words = tokens_of((t or "").translate({c: c + 32 for c in range(65, 91)}))
@@ -139,8 +140,25 @@ def test_near_duplicates_equal_brute_force(documents, rows):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if v == high else v for k, v in group.items()}
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates_equal_brute_force(documents, rows):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(documents).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in sets.items()}
+    assert found == duplicate_groups(rows)
+
+
+def test_near_duplicates_in_large_groups_of_edited_copies(spark):
+    r = random.Random(6)
+    texts = []
+    for _ in range(12):
+        base = [f"w{r.randrange(400)}" for _ in range(r.choice([30, 80, 200]))]
+        for _ in range(25):
+            copy = [f"w{r.randrange(400)}" if r.random() < 0.02 else w for w in base]
+            texts.append(" ".join(copy[: int(len(copy) * r.uniform(0.8, 1))]))
+    rows = list(enumerate(r.sample(texts, len(texts))))
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert {d.doc_id: (d.n_shingles, d.component_id) for d in found} == duplicate_groups(rows)
 
 
 def test_fingerprints_estimate_likeness(documents, rows):
