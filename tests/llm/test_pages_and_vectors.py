@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 from landed_tables import scale_dir
 
@@ -65,6 +67,22 @@ def test_vectors_without_links_are_found(monkeypatch):
     assert set(zip(query.tolist(), graph.ids[hit].tolist())) == set(zip(*(k.tolist() for k in np.nonzero(vectors @ vectors.T >= 0.9))))
 
 
+def test_memory_does_not_grow_with_the_links_of_large_groups():
+    random = np.random.default_rng(5)
+    vectors = np.repeat(random.normal(size=(5, 64)), 600, 0) + 0.02 * random.normal(size=(3000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids = random.permutation(3000)
+    graph = embeddings.build_graph(ids, vectors)
+    tracemalloc.start()
+    counts, a, b = embeddings.find_links(graph, ids, vectors, 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (counts == 599).all()
+    group = dict(zip(ids.tolist(), (np.arange(3000) // 600).tolist()))
+    assert len(a) >= 2995 and all(group[x] == group[y] for x, y in zip(a.tolist(), b.tolist()))
+    assert peak < 50 << 20  # all 1.8 million links at once would take more
+
+
 def test_near_vectors_equal_brute_force(spark):
     random = np.random.default_rng(3)
     base = random.normal(size=(300, 24))
