@@ -4,7 +4,8 @@ The pipeline marks negation the classic way (the word after "not", "no",
 "never" and the like becomes its own ``not<word>`` token), tokenizes like the
 lexicon scorer does (runs of ``[a-z0-9]``), hashes word presence (binary, as
 suits short texts) into a sparse vector and fits an L2-regularized
-multinomial logistic regression. Training and scoring are MLlib stages, so
+multinomial logistic regression. Places that are the same in all training texts
+have no weight and are left out, which keeps each step of the fit and each score small. Training and scoring are MLlib stages, so
 they run inside Spark tasks; the fitted model is saved to a folder and
 loaded once per job, and MLlib ships its coefficients to the executors.
 """
@@ -16,12 +17,13 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer, VarianceThresholdSelector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.functions import text as tx
 from moodline.operators.posts import first_known, once_per_post
+from moodline.sources.tables import share_out
 
 FEATURE_BITS = 16
 # Common English negation words; the word right after one is marked as negated.
@@ -39,12 +41,29 @@ def build_pipeline(max_iter: int = 50, reg: float = SETTINGS[0]) -> Pipeline:
         statement=f"SELECT *, regexp_replace(lower(text), '{NEGATED_WORD}', '$1 not$2') AS marked_text FROM __THIS__"
     )
     words = RegexTokenizer(inputCol="marked_text", outputCol="words", pattern=tx.TOKEN_PATTERN, gaps=False, toLowercase=True)
-    presence = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << FEATURE_BITS, binary=True)
+    presence = HashingTF(inputCol="words", outputCol="presence", numFeatures=1 << FEATURE_BITS, binary=True)
+    varied = VarianceThresholdSelector(featuresCol="presence", outputCol="features", varianceThreshold=0.0)
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", predictionCol="prediction", family="multinomial",
         maxIter=max_iter, regParam=reg, elasticNetParam=0.0,
     )
-    return Pipeline(stages=[marked, words, presence, lr])
+    return Pipeline(stages=[marked, words, presence, varied, lr])
+
+
+def fit_features(rows: DataFrame) -> PipelineModel:
+    """The steps before the regression; where no two texts differ in a word, all places stay."""
+    *steps, varied, _ = build_pipeline().getStages()
+    found = PipelineModel(steps)
+    selected = None if rows.isEmpty() else varied.fit(found.transform(rows))
+    if selected is None or not selected.selectedFeatures:
+        selected = SQLTransformer(statement="SELECT *, presence AS features FROM __THIS__")
+    return PipelineModel([*steps, selected])
+
+
+def fit(rows: DataFrame, reg: float = SETTINGS[0]) -> PipelineModel:
+    """The whole model, learned from ``text`` and ``label`` of ``rows``."""
+    features = fit_features(rows)
+    return PipelineModel([*features.stages, build_pipeline(reg=reg).getStages()[-1].fit(features.transform(rows))])
 
 
 @dataclass
@@ -75,14 +94,18 @@ def training_rows(posts: DataFrame, labels: DataFrame, cutoff: str) -> DataFrame
     return known.join(usable, "post_id").select("post_id", "text", "label")
 
 
+def one_part_a_core(rows: DataFrame) -> DataFrame:
+    """Every step of a fit adds up one gradient from each part, so more parts than cores only cost time."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def cross_validate(rows: DataFrame, settings: tuple[float, ...] = SETTINGS, folds: int = FOLDS) -> list[dict]:
     """Fit each setting on all folds but one and count its hits in that one; one row for each pair of them.
 
     The setting with the most hits is ``chosen``, of equal ones the first. A fold's rows are predicted by none if no others are left.
     """
-    *features, _ = build_pipeline().getStages()
-    dealt = Pipeline(stages=features).fit(rows).transform(rows).select("label", "features", F.pmod("post_id", F.lit(folds)).cast("int").alias("fold"))
-    dealt = dealt.persist()
+    dealt = fit_features(rows).transform(rows).select("label", "features", F.pmod("post_id", F.lit(folds)).cast("int").alias("fold"))
+    dealt = one_part_a_core(dealt).persist()
     sizes = {r.fold: r["count"] for r in dealt.groupBy("fold").count().collect()}
 
     def hits(pair: tuple[int, int]) -> int:
@@ -111,12 +134,12 @@ def train(posts: DataFrame, labels: DataFrame, cutoff: str, path: str, reg: floa
 
     Without labels to fit on, the model finds every post neutral.
     """
-    rows = labelled_rows(posts, labels)
+    rows = one_part_a_core(labelled_rows(posts, labels)).persist()
     c = F.to_timestamp(F.lit(cutoff))
-    train_rows = rows.where(F.col("created_at") < c).persist()
-    test_rows = rows.where(F.col("created_at") >= c).persist()
+    train_rows = rows.where(F.col("created_at") < c)
+    test_rows = rows.where(F.col("created_at") >= c)
     neutral = train_rows.sparkSession.range(1).select(F.lit("").alias("text"), F.lit(2.0).alias("label"))
-    model = build_pipeline(reg=reg).fit(neutral if train_rows.isEmpty() else train_rows)
+    model = fit(neutral if train_rows.isEmpty() else train_rows, reg)
     model.save(path)
     stats = (
         model.transform(test_rows)
@@ -129,8 +152,7 @@ def train(posts: DataFrame, labels: DataFrame, cutoff: str, path: str, reg: floa
     majority = test_rows.groupBy("label").count().agg(F.max("count").alias("m")).first().m
     n_test = stats.n or 0
     n_train = train_rows.count()
-    train_rows.unpersist()
-    test_rows.unpersist()
+    rows.unpersist()
     return TrainedModel(
         model=model,
         path=path,
@@ -153,7 +175,7 @@ def classified_posts(model: PipelineModel, posts: DataFrame, lang: str = "en") -
     rows = posts.where((F.col("lang") == F.lit(lang)) | F.col("lang").isNull())
     usable = tx.reject_reason(F.col("text")).isNull()
     rows = rows.select("post_id", "created_at", "received_at", "lang", usable.alias("usable"), F.coalesce("text", F.lit("")).alias("text"))
-    folded = model.transform(rows).groupBy("post_id").agg(
+    folded = model.transform(share_out(rows)).groupBy("post_id").agg(
         first_known("lang"),
         F.min_by("created_at", "received_at").alias("created_at"),
         F.min_by("prediction", F.when(F.col("usable"), F.col("received_at"))).cast("int").alias("class"),

@@ -68,6 +68,23 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if size <= SPREAD_BYTES else df
 
 
+# A task that works long on each row gets about this much.
+SHARE_BYTES = 16 << 20
+# Spark gives sizes beyond this where it knows none.
+UNKNOWN_BYTES = 1 << 50
+
+
+def share_out(df: DataFrame) -> DataFrame:
+    """Deal out a large table for a step that takes far longer than reading it.
+
+    One task reads a whole row group, however large, so its time would grow with
+    the table. Tables of up to ``SPREAD_BYTES`` are left to :func:`spread`, those of
+    unknown size stay as they are.
+    """
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.repartition(-(-size // SHARE_BYTES)) if SPREAD_BYTES < size < UNKNOWN_BYTES else df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -114,3 +114,21 @@ def test_without_labels_every_post_is_neutral(spark):
     assert {r["class"] for r in model.classify(trained.model, posts).select("class").distinct().collect()} == {2}
     rows = model.cross_validate(model.training_rows(posts, labels, CUTOFF))
     assert len(rows) == 15 and not any(r["n_correct"] or r["n_test"] for r in rows)
+
+
+def test_each_weight_belongs_to_a_word_of_the_training_texts(spark):
+    rows = [("good day", 4.0), ("bad day", 0.0), ("...", 2.0)]
+    fitted = model.fit(spark.createDataFrame(rows, "text string, label double"))
+    assert fitted.stages[-1].numFeatures == 3  # good, bad and day
+    wordless = model.fit(spark.createDataFrame([("...", 2.0)], "text string, label double"))
+    assert wordless.transform(spark.createDataFrame([("good",)], "text string")).head().prediction == 2
+
+
+def test_large_tables_are_shared_out_for_scoring(spark, monkeypatch, tmp_path):
+    spark.range(10_000).coalesce(1).write.parquet(str(tmp_path / "one"))
+    table = spark.read.parquet(str(tmp_path / "one"))
+    assert src.share_out(table).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(src, "SPREAD_BYTES", 1000)
+    monkeypatch.setattr(src, "SHARE_BYTES", 1000)
+    shared = src.share_out(table)
+    assert shared.rdd.getNumPartitions() > 5 and shared.distinct().count() == 10_000
