@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from moodline.llm import bpe, fingerprints, jaccard, language, licenses, packing, queries, repeats, token_files
@@ -161,6 +162,41 @@ def test_near_duplicates_in_large_groups_of_edited_copies(spark):
     assert {d.doc_id: (d.n_shingles, d.component_id) for d in found} == duplicate_groups(rows)
 
 
+def test_near_duplicates_compare_few_pairs_below_the_limit(spark, monkeypatch):
+    # All texts have much in common, but too little for a link. No shingle is known as frequent, as with most of them in a large table.
+    r = random.Random(9)
+    words = lambda n: " ".join(f"w{r.randrange(10**6)}" for _ in range(n))
+    common = words(330)
+    rows = [(i, f"{common} {words(120)}") for i in range(60)]
+    compared = []
+    linked = jaccard._linked
+
+    def count_pairs(pairs, *args):
+        compared.append(pairs.count())
+        return linked(pairs, *args)
+
+    monkeypatch.setattr(jaccard, "_linked", count_pairs)
+    monkeypatch.setattr(jaccard, "frequent_shingles", lambda *_: np.zeros(0, np.uint64))
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {d.doc_id: (d.n_shingles, d.component_id) for d in found} == duplicate_groups(rows)
+    assert compared[-1] <= 60
+
+
+def test_sketches_never_rule_out_a_link(spark):
+    r = random.Random(4)
+    sets = [sorted(r.sample(range(2**62), n)) for n in (1, 50, 64, 65, 500, 1100)]
+    pairs = [(s, s[: len(s) * k // 8] + [x + 1 for x in s[: len(s) // 8]]) for s in sets for k in (6, 7, 8)]
+    sides = []
+    for side in zip(*pairs):
+        sizes = np.array([len(s) for s in side])
+        places = np.array([x for s in side for x in s], np.uint64)
+        sides.append(jaccard._sketches(places, np.repeat(np.arange(len(side)), sizes), sizes).to_pylist())
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(zip(*sides))], "i long, a array<long>, b array<long>")
+    for i, least in rows.select("i", jaccard._least_difference(F.col("a"), F.col("b"))).collect():
+        differ = len(set(pairs[i][0]) ^ set(pairs[i][1]))
+        assert differ / 2 <= least <= differ or differ < 4 and least <= differ
+
+
 def test_fingerprints_estimate_likeness(documents, rows):
     ordered = sorted((i, t or "") for i, t in rows)
     following = dict(zip([i for i, _ in ordered], [t for _, t in ordered[1:] + ordered[:1]]))
