@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from moodline.llm import bpe, fingerprints, jaccard, language, licenses, packing, queries, repeats, token_files
+from moodline.llm.tables import materialize
 from moodline.llm.tokens import tokenizer_file
+from moodline.llm.words import HASHED_BYTES, hash_words, split_words
 from moodline.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, hashes string, bucket string"
@@ -144,6 +148,31 @@ def duplicate_groups(rows) -> dict[int, tuple[int, int]]:
     return {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_hashing_words_takes_little_memory_and_no_notice_of_their_place():
+    long = "x" * (HASHED_BYTES + 5)
+    text = " ".join(["one", long, *["three words more"] * 100_000, long, "one"])
+    words = split_words(pa.array([text, None, "more one"]))
+    hash_words(words)
+    tracemalloc.start()
+    hashes = hash_words(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * len(text)
+    own = {text[a:b] for a, b in zip(words.start[:5], words.end[:5])}
+    assert len(own) == len(set(hashes)) == 5
+    assert hashes[0] == hashes[-1] == hashes[-3] and hashes[1] == hashes[-4] and hashes[4] == hashes[-2]
+
+
+def test_workers_get_few_texts_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    texts = spark.range(0, 9000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text"))
+    found = [r.size for r in materialize(texts.mapInArrow(sizes, "size long"), "test-batches").collect()]
+    assert sum(found) > 45_000_000 and max(found) < 10_000_000
+
+
 def test_near_duplicates_equal_brute_force(documents, rows):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(documents).collect()}
     assert found == duplicate_groups(rows)
