@@ -86,6 +86,14 @@ def test_unpacking_part_of_a_block():
         assert (token_files.unpack(token_files.pack(ids, bits), bits, 123, 456) == ids[123:456]).all()
 
 
+def test_ids_of_whole_bytes_are_not_taken_apart(monkeypatch):
+    ids = np.random.default_rng(3).integers(0, 1 << 16, 500)
+    monkeypatch.delattr(np, "unpackbits")
+    packed = token_files.pack(ids, 16)
+    assert packed == b"".join(int(i).to_bytes(2, "little") for i in ids)
+    assert (token_files.unpack(packed, 16, 123, 456) == ids[123:456]).all()
+
+
 def test_packing_fills_sequences_without_gaps(documents, rows):
     pieces = packing.pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), 2, 256).toPandas()
     pieces = pieces.sort_values(["sequence_id", "offset"])
