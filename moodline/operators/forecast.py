@@ -47,6 +47,17 @@ def fit(training: DataFrame) -> Forecaster:
     return Forecaster(pipeline.fit(training.withColumn("label", F.col("went_up").cast("double"))), ups / n)
 
 
+def saved(forecaster: Forecaster, path: str) -> Forecaster:
+    """Save the model to ``path`` and go on with what was written.
+
+    A newly fitted model of two outcomes holds on to its session, which can't go to executors once the session has observed a query.
+    """
+    if forecaster.model is None:
+        return forecaster
+    forecaster.model.save(path)
+    return forecaster._replace(model=PipelineModel.load(path))
+
+
 def forecast(forecaster: Forecaster, rows: DataFrame) -> DataFrame:
     """``rows`` of :func:`cases` with the chance of a rise and the share of rises among the training cases."""
     chance = F.lit(forecaster.base_up)

@@ -104,7 +104,9 @@ def cross_validate(rows: DataFrame, settings: tuple[float, ...] = SETTINGS, fold
 
     The setting with the most hits is ``chosen``, of equal ones the first. A fold's rows are predicted by none if no others are left.
     """
-    dealt = fit_features(rows).transform(rows).select("label", "features", F.pmod("post_id", F.lit(folds)).cast("int").alias("fold"))
+    # Told of all classes, a fit doesn't take labels of two for a model of two, which holds on to its session.
+    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 5}})
+    dealt = fit_features(rows).transform(rows).select(label, "features", F.pmod("post_id", F.lit(folds)).cast("int").alias("fold"))
     dealt = one_part_a_core(dealt).persist()
     sizes = {r.fold: r["count"] for r in dealt.groupBy("fold").count().collect()}
 
@@ -141,6 +143,8 @@ def train(posts: DataFrame, labels: DataFrame, cutoff: str, path: str, reg: floa
     neutral = train_rows.sparkSession.range(1).select(F.lit("").alias("text"), F.lit(2.0).alias("label"))
     model = fit(neutral if train_rows.isEmpty() else train_rows, reg)
     model.save(path)
+    # A newly fitted model of two classes holds on to its session, which can't go to executors once it has observed a query.
+    model = load(path)
     stats = (
         model.transform(test_rows)
         .agg(

@@ -49,8 +49,7 @@ def next_hour_forecast(spark: SparkSession, data_dir: str, cutoff: str = FORECAS
     rows = forecast.cases(_facts(spark, data_dir), quotes).checkpoint(eager=True)
     start = F.to_timestamp(F.lit(cutoff))
     forecaster = forecast.fit(rows.where(F.col("quote_ts") + F.expr("INTERVAL 60 MINUTES") < start))
-    if forecaster.model is not None:
-        forecaster.model.save(path + "/model")
+    forecaster = forecast.saved(forecaster, path + "/model")
     found = forecast.forecast(forecaster, rows.where(F.col("quote_ts") >= start))
     errors = forecast.mean_errors(found).checkpoint(eager=True)
     errors.coalesce(1).write.json(path + "/errors")

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import duckdb
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from landed_tables import assert_same_rows, duck_rows, duck_views, scale_dir, spark_rows
@@ -20,6 +21,7 @@ from moodline.streaming import jobs as stream_jobs
 DAY = datetime(2026, 10, 20, 10)
 # Posts, words and symbols made up for these tests.
 POSTS = "post_id long, created_at timestamp, received_at timestamp, lang string, is_retweet boolean, text string"
+CASES = "symbol string, quote_ts timestamp, close double, mood double, weighted_mood double, rise double, went_up boolean"
 LEXICON = [("good", 1, False), ("great", 2, False), ("bad", -1, False), ("not", 0, True)]
 
 
@@ -76,8 +78,16 @@ def test_forecast_uses_training_cases_only_and_is_no_worse_than_their_share(spar
     assert error("p_up") <= error("base_up") + 0.02
 
 
+def test_forecast_in_a_session_that_has_observed_a_query(spark, tmp_path):
+    spark.range(3).observe(Observation(), F.count("*").alias("n")).collect()
+    case = lambda k: ("TSLA", DAY, 1.0, k % 3 - 1.0, 0.0, 0.0, k % 2 == 0)
+    rows = spark.createDataFrame(map(case, range(12)), CASES)
+    found = forecast.forecast(forecast.saved(forecast.fit(rows), f"{tmp_path}/model"), rows).collect()
+    assert len(found) == 12 and all(0 < r.p_up < 1 for r in found)
+
+
 def test_forecast_without_training_cases(spark):
-    empty = spark.createDataFrame([], "symbol string, quote_ts timestamp, close double, mood double, weighted_mood double, rise double, went_up boolean")
+    empty = spark.createDataFrame([], CASES)
     assert forecast.fit(empty) == (None, 0.5)
 
 

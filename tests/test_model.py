@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from landed_tables import scale_dir
@@ -124,6 +125,14 @@ def test_each_weight_belongs_to_a_word_of_the_training_texts(spark):
     assert wordless.transform(spark.createDataFrame([("good",)], "text string")).head().prediction == 2
 
 
+def test_labels_of_two_classes_in_a_session_that_has_observed_a_query(spark):
+    spark.range(3).observe(Observation(), F.count("*").alias("n")).collect()
+    # Made-up labels: even ids are good days.
+    rows = [(k, ("bad day", "good day")[k % 2 == 0], float(k % 2 == 0)) for k in range(20)]
+    found = model.cross_validate(spark.createDataFrame(rows, "post_id long, text string, label double"))
+    assert sum(r["n_correct"] for r in found) == 3 * 20
+
+
 def test_large_tables_are_shared_out_for_scoring(spark, monkeypatch, tmp_path):
     spark.range(10_000).coalesce(1).write.parquet(str(tmp_path / "one"))
     table = spark.read.parquet(str(tmp_path / "one"))
