@@ -219,6 +219,23 @@ def test_near_duplicates_compare_few_pairs_below_the_limit(spark, monkeypatch):
     assert compared[-1] <= 60
 
 
+def test_equal_sets_link_without_a_comparison(spark, monkeypatch):
+    # Made-up texts: equal ones lie in several tasks, one row comes twice, and some have no words or no text.
+    texts = ["one two three four five six seven", "short text", "a b c d e f g h", " ", None]
+    rows = [(i, texts[i % 5]) for i in range(60)] + [(7, texts[2])]
+    compared = []
+    linked = jaccard._linked
+
+    def count_pairs(pairs, *args):
+        compared.append(pairs.count())
+        return linked(pairs, *args)
+
+    monkeypatch.setattr(jaccard, "_linked", count_pairs)
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
+    assert sorted((d.doc_id, d.component_id) for d in found) == sorted((i, i % 5 if i % 5 < 3 else i) for i, _ in rows)
+    assert sum(compared) == 0
+
+
 def test_sketches_never_rule_out_a_link(spark):
     r = random.Random(4)
     sets = [sorted(r.sample(range(2**62), n)) for n in (1, 50, 64, 65, 500, 1100)]
