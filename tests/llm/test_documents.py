@@ -236,6 +236,22 @@ def test_equal_sets_link_without_a_comparison(spark, monkeypatch):
     assert sum(compared) == 0
 
 
+def test_pairs_share_one_shuffle_of_their_sets(spark, tmp_path):
+    spark.createDataFrame([(i, 0, [i % 2, 7]) for i in range(4)], "doc long, part long, places array<long>").write.parquet(f"{tmp_path}/sets")
+    pairs = spark.createDataFrame([(0, 1, 2, 2), (0, 2, 2, 2), (1, 3, 2, 2)], "a long, b long, size_a long, size_b long")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        linked = jaccard._linked(pairs, spark.read.parquet(f"{tmp_path}/sets"), 75)
+        assert sorted(map(tuple, linked.collect())) == [(0, 2), (1, 3)]
+        assert "ReusedExchange" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_sketches_never_rule_out_a_link(spark):
     r = random.Random(4)
     sets = [sorted(r.sample(range(2**62), n)) for n in (1, 50, 64, 65, 500, 1100)]
